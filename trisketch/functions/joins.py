@@ -24,6 +24,15 @@ HOT_FLOOR = 4096
 MAX_SALTS = 256
 
 
+def broadcast_bounded(df: DataFrame, bound_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when its known row bound is within ``max_rows``.
+
+    Without the hint the join falls back to a shuffle join, which adaptive execution
+    may still turn into a broadcast once it has measured the side.
+    """
+    return F.broadcast(df) if bound_rows <= max_rows else df
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = MAX_BROADCAST_ROWS, salts: int = 64) -> DataFrame:
     """Join ``big`` to a small table, broadcasting it when its row count is within ``max_rows``.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -21,25 +22,34 @@ def duck_result(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
+    """Comparable form of a cell: integral numbers as int, others rounded, arrays as tuples."""
     if value is None:
         return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        value = value.tolist()
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not isinstance(value, (str, bytes))
+                                           and getattr(value, "ndim", 0) > 0):
+        seq = value.tolist() if hasattr(value, "tolist") else value
+        return tuple(_norm(v) for v in seq)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
-    if hasattr(value, "as_integer_ratio") and not isinstance(value, int):
+    if isinstance(value, bool):
+        return value
+    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
+        value = value.item()
+    if isinstance(value, int):
+        return value
+    if isinstance(value, (float, Decimal)):
+        if isinstance(value, float) and math.isnan(value):
+            return None
+        if value == int(value) and abs(value) < 2 ** 62:
+            return int(value)
+        if isinstance(value, Decimal) and value == int(value):
+            return int(value)
         return round(float(value), 6)
     try:
         if pd.isna(value):
             return None
     except (TypeError, ValueError):
         pass
-    if isinstance(value, int) or (hasattr(value, "item") and isinstance(value.item(), int)):
-        return int(value)
     return value
 
 

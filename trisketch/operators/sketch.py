@@ -39,8 +39,8 @@ def sketch_coordinates(freqs: DataFrame, rows: DataFrame, row_bound: int) -> Dat
     ``row_bound`` bounds the rows of ``rows`` (at most 16 per setting).
     """
     joined = freqs.join(broadcast_bounded(rows, row_bound), SETTING)
-    return joined.select(SETTING, "item", "j", affine_hash(F.col("item"), "a", "b", "width").alias("bucket"),
-                         sign_hash(F.col("item"), "ga", "gb").alias("sign"), "freq")
+    return joined.select(SETTING, "item", "j", affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
+                         sign_hash(F.col("item"), F.col("ga"), F.col("gb")).alias("sign"), "freq")
 
 
 def count_sketch(coords: DataFrame) -> DataFrame:

@@ -52,19 +52,20 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return spread.join(copies, keys + [salt], how).drop(salt)
 
 
-def hot_keys(counts: DataFrame, keys: list[str], count_col: str, floor: int = HOT_FLOOR,
+def hot_keys(counts: DataFrame, keys: list[str], count_col: str, total: int, floor: int = HOT_FLOOR,
              share_inverse: int = HOT_SHARE_INVERSE, max_salts: int = MAX_SALTS) -> DataFrame:
     """Keys whose count exceeds max(floor, total / share_inverse), with a salt count each.
 
-    Fewer than ``share_inverse`` keys can pass, whatever the data size, so the result
-    is always safe to broadcast. Each hot key gets about one salt per threshold's
-    worth of rows, capped at ``max_salts``.
+    ``total`` is the sum of ``count_col``. Fewer than ``share_inverse`` keys can pass,
+    whatever the data size, so the list is collected and returned as a small local
+    frame that every join can broadcast. Each hot key gets about one salt per
+    threshold's worth of rows, capped at ``max_salts``.
     """
-    total = counts.agg(F.sum(count_col)).scalar()
-    threshold = F.greatest(F.lit(floor).cast("double"), total.cast("double") / F.lit(share_inverse))
-    return (counts.where(F.col(count_col) > threshold)
-            .select(*keys, F.least(F.ceil(F.col(count_col) / threshold), F.lit(max_salts)).cast("int")
-                    .alias("_salts")))
+    threshold = max(float(floor), total / share_inverse)
+    salts = F.least(F.ceil(F.col(count_col) / F.lit(threshold)), F.lit(max_salts)).cast("int")
+    hot = counts.where(F.col(count_col) > F.lit(threshold)).select(*keys, salts.alias("_salts"))
+    rows = hot.collect()
+    return counts.sparkSession.createDataFrame(rows, hot.schema)
 
 
 def salted_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame,

@@ -21,18 +21,25 @@ from trisketch.operators.graph import GRAPH, edge_ends
 
 
 def oriented_edges(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> tuple[DataFrame, DataFrame]:
-    """Edges as (src, dst) with src before dst in (degree, id) order, and the hot-vertex list."""
+    """Edges as (src, dst) with src before dst in (degree, id) order, and the hot-vertex list.
+
+    The canonical edges and the oriented result are checkpointed to the session's
+    checkpoint folder: the later steps read each of them several times, and reading
+    stored rows is cheaper and safer than recomputing their lineage (a lost
+    executor then costs one stage, not the whole history).
+    """
     by = list(by)
-    degree = edge_ends(canon, by).groupBy(*by, "vertex").agg(F.count("*").alias("degree"))
-    hot = hot_keys(degree, by + ["vertex"], "degree", floor=hot_floor)
+    stored = canon.select(*by, "u", "v").checkpoint(eager=True)
+    degree = edge_ends(stored, by).groupBy(*by, "vertex").agg(F.count("*").alias("degree"))
+    hot = hot_keys(degree, by + ["vertex"], "degree", total=2 * stored.count(), floor=hot_floor)
     du = degree.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("du"))
     dv = degree.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("dv"))
-    with_du = salted_lookup_join(canon, du, by + ["u"], hot.withColumnRenamed("vertex", "u"), spread=["v"])
+    with_du = salted_lookup_join(stored, du, by + ["u"], hot.withColumnRenamed("vertex", "u"), spread=["v"])
     both = salted_lookup_join(with_du, dv, by + ["v"], hot.withColumnRenamed("vertex", "v"), spread=["u"])
     forward = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
     oriented = both.select(*by, F.when(forward, F.col("u")).otherwise(F.col("v")).alias("src"),
                            F.when(forward, F.col("v")).otherwise(F.col("u")).alias("dst"))
-    return oriented, hot
+    return oriented.checkpoint(eager=True), hot
 
 
 def closing_vertices(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> DataFrame:

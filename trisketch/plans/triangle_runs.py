@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import seeded_uniform
+from trisketch.functions.hashing import affine_hash, seeded_uniform
 from trisketch.functions.joins import join_small
 from trisketch.functions.stats import small_group_median
 from trisketch.operators import coloring, graph, triangles
@@ -60,72 +60,85 @@ def _settings_edges(canon: DataFrame, settings: DataFrame) -> DataFrame:
     return join_small(canon, settings, "graph_id")
 
 
-def color_run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> DataFrame:
-    """Estimate of every run j < repetitions of each colour setting; empty runs give 0."""
-    runs = (settings.select(SETTING, "graph_id", "colors", "repetitions", "family_id")
+def _scaled(c: str = "colors"):
+    return F.col(c).cast("long") * F.col(c).cast("long")
+
+
+def color_runs(settings: DataFrame, hash_params: DataFrame) -> DataFrame:
+    """Runs j < repetitions of each setting with its hash row (a, b)."""
+    return (settings.select(SETTING, "graph_id", "colors", "repetitions", "family_id")
             .join(hash_params, "family_id").where((F.col("j") >= 0) & (F.col("j") < F.col("repetitions")))
             .select(SETTING, "graph_id", "colors", F.col("j").alias("run"), "a", "b")
             .dropDuplicates([SETTING, "run"]))
-    per_run = _settings_edges(canon, runs)
-    mono = coloring.monochromatic_edges(per_run, F.col("colors"), F.col("a"), F.col("b"))
-    counts = triangles.triangle_count(mono, [SETTING, "run", "color"])
-    found = counts.groupBy(SETTING, "run").agg(F.sum("triangles").alias("found"))
-    c = F.col("colors").cast("long")
-    return (runs.select(SETTING, "graph_id", "run", "colors").join(found, [SETTING, "run"], "left")
-            .select(SETTING, "graph_id", "run", (F.coalesce("found", F.lit(0)) * c * c).cast("long").alias("estimate")))
 
 
-def independent_run_estimates(canon: DataFrame, settings: DataFrame) -> DataFrame:
-    """Estimate of each run r < repetitions with independent colours seeded by (salt, r)."""
-    runs = (settings.select(SETTING, "graph_id", "colors", "salt",
+def independent_runs(settings: DataFrame) -> DataFrame:
+    """Runs r < repetitions of each setting with seed 'salt/r'."""
+    return (settings.select(SETTING, "graph_id", "colors", "salt",
                             F.explode(F.sequence(F.lit(0), F.col("repetitions") - 1)).alias("run"))
             .withColumn("seed", F.concat_ws("/", F.col("salt").cast("string"), F.col("run").cast("string"))))
-    per_run = _settings_edges(canon, runs)
-    cu = seeded_uniform(F.col("seed"), [F.col("u")], F.col("colors"))
-    cv = seeded_uniform(F.col("seed"), [F.col("v")], F.col("colors"))
-    mono = per_run.where(cu == cv).withColumn("color", cu)
-    counts = triangles.triangle_count(mono, [SETTING, "run", "color"])
-    found = counts.groupBy(SETTING, "run").agg(F.sum("triangles").alias("found"))
-    c = F.col("colors").cast("long")
-    return (runs.select(SETTING, "graph_id", "run", "colors").join(found, [SETTING, "run"], "left")
-            .select(SETTING, "graph_id", "run", (F.coalesce("found", F.lit(0)) * c * c).cast("long").alias("estimate")))
 
 
-def median_per_setting(run_estimates: DataFrame) -> DataFrame:
-    return run_estimates.groupBy(SETTING, "graph_id").agg(small_group_median(F.col("estimate")).alias("median"))
+def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges of every run of every setting, tagged with the class that keeps them.
 
+    Returns (edges, runs): ``edges`` holds (setting_id, run, cls, u, v), where
+    ``cls`` is the shared colour (methods 'color' and 'independent'), the bucket
+    ('partition') or 0 ('exact'); a triangle counts for a run when its three edges
+    are in one class. ``runs`` lists (setting_id, graph_id, run, scale), ``scale``
+    being C squared for the sampling methods and 1 for the exact count. All methods
+    go through one triangle count.
+    """
+    method = F.col("method")
+    cols = [SETTING, "run", "cls", "u", "v"]
+    color = color_runs(settings.where(method == "color"), hash_params)
+    ce = _settings_edges(canon, color)
+    cu = affine_hash(F.col("u"), F.col("a"), F.col("b"), F.col("colors"))
+    cv = affine_hash(F.col("v"), F.col("a"), F.col("b"), F.col("colors"))
+    color_edges = ce.where(cu == cv).select(SETTING, "run", cu.alias("cls"), "u", "v")
+    indep = independent_runs(settings.where(method == "independent"))
+    ie = _settings_edges(canon, indep)
+    iu = seeded_uniform(F.col("seed"), [F.col("u")], F.col("colors"))
+    iv = seeded_uniform(F.col("seed"), [F.col("v")], F.col("colors"))
+    indep_edges = ie.where(iu == iv).select(SETTING, "run", iu.alias("cls"), "u", "v")
+    single = settings.where(method.isin("partition", "exact")).select(
+        SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run"))
+    se = _settings_edges(canon, single)
+    bucket = F.when(F.col("method") == "partition",
+                    seeded_uniform(F.col("salt"), [F.col("u"), F.col("v")], F.col("colors"))).otherwise(F.lit(0))
+    single_edges = se.select(SETTING, "run", bucket.alias("cls"), "u", "v")
+    edges = color_edges.select(*cols).unionByName(indep_edges.select(*cols)).unionByName(single_edges.select(*cols))
+    runs = (color.select(SETTING, "graph_id", "run", _scaled().alias("scale"))
+            .unionByName(indep.select(SETTING, "graph_id", "run", _scaled().alias("scale")))
+            .unionByName(single.select(SETTING, "graph_id", "run",
+                                       F.when(F.col("method") == "exact", F.lit(1).cast("long"))
+                                       .otherwise(_scaled()).alias("scale"))))
+    return edges, runs
+
+
+def run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> DataFrame:
+    """(setting_id, graph_id, run, estimate) for every run of every setting; empty runs give 0."""
+    edges, runs = sampled_class_edges(canon, settings, hash_params)
+    counts = triangles.triangle_count(edges, [SETTING, "run", "cls"])
+    found = counts.groupBy(SETTING, "run").agg(F.sum("triangles").alias("found"))
+    return (runs.join(found, [SETTING, "run"], "left")
+            .select(SETTING, "graph_id", "run",
+                    (F.coalesce("found", F.lit(0)) * F.col("scale")).cast("long").alias("estimate")))
 
-def partition_setting_estimates(canon: DataFrame, settings: DataFrame) -> DataFrame:
-    """C squared times the triangles inside single random buckets, buckets seeded by the salt."""
-    chosen = settings.select(SETTING, "graph_id", "colors", "salt")
-    bucketed = _settings_edges(canon, chosen).withColumn(
-        "bucket", seeded_uniform(F.col("salt"), [F.col("u"), F.col("v")], F.col("colors")))
-    counts = triangles.triangle_count(bucketed, [SETTING, "bucket"])
-    found = counts.groupBy(SETTING).agg(F.sum("triangles").alias("found"))
-    c = F.col("colors").cast("long")
-    return (chosen.join(found, SETTING, "left")
-            .select(SETTING, (F.coalesce("found", F.lit(0)) * c * c).cast("long").alias("estimate")))
 
+def color_run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> DataFrame:
+    """Estimate of every run of each 'color' setting."""
+    return run_estimates(canon, settings.where(F.col("method") == "color"), hash_params)
 
-def exact_setting_counts(canon: DataFrame, settings: DataFrame) -> DataFrame:
-    chosen = settings.select(SETTING, "graph_id")
-    counts = triangles.triangle_count(_settings_edges(canon, chosen), [SETTING])
-    return (chosen.join(counts, SETTING, "left")
-            .select(SETTING, F.coalesce("triangles", F.lit(0).cast("long")).alias("triangles")))
+
+def median_per_setting(run_estimates: DataFrame) -> DataFrame:
+    return run_estimates.groupBy(SETTING, "graph_id").agg(small_group_median(F.col("estimate")).alias("median"))
 
 
 def setting_triangles(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> DataFrame:
-    """The triangle figure of every valid setting, by its method."""
-    method = F.col("method")
-    color = median_per_setting(color_run_estimates(canon, settings.where(method == "color"), hash_params))
-    indep = median_per_setting(independent_run_estimates(canon, settings.where(method == "independent")))
-    part = partition_setting_estimates(canon, settings.where(method == "partition"))
-    exact = exact_setting_counts(canon, settings.where(method == "exact"))
-    d = "double"
-    return (color.select(SETTING, F.col("median").cast(d).alias("triangles"))
-            .unionByName(indep.select(SETTING, F.col("median").cast(d).alias("triangles")))
-            .unionByName(part.select(SETTING, F.col("estimate").cast(d).alias("triangles")))
-            .unionByName(exact.select(SETTING, F.col("triangles").cast(d).alias("triangles"))))
+    """The triangle figure of every valid setting: the exact count, a median of runs, or one estimate."""
+    medians = median_per_setting(run_estimates(canon, settings, hash_params))
+    return medians.select(SETTING, F.col("median").cast("double").alias("triangles"))
 
 
 REPORT_COLUMNS = ["setting_id", "graph_id", "name", "edges", "colors", "repetitions", "method", "triangles"]
@@ -211,14 +224,19 @@ ESTIMATE_COLUMNS = ["setting_id", "graph_id", "edges", "colors", "repetitions",
 def run_triangle_estimate_job(inputs: GraphInputs, results_path: str) -> DataFrame:
     """Independent-colour median and random-partition estimate for every 'independent' setting."""
     settings = inputs.valid_settings().where(F.col("method") == "independent")
-    canon = inputs.canonical()
-    color = median_per_setting(independent_run_estimates(canon, settings))
-    part = partition_setting_estimates(canon, settings)
+    # The partition estimate of each setting runs as a companion setting under key -id - 1.
+    as_partition = (settings.withColumn("method", F.lit("partition"))
+                    .withColumn(SETTING, -F.col(SETTING) - 1))
+    runs = run_estimates(inputs.canonical(), settings.unionByName(as_partition), inputs.hash_params)
+    medians = median_per_setting(runs)
+    color = medians.where(F.col(SETTING) >= 0).select(SETTING, F.col("median").alias("color_estimate"))
+    part = medians.where(F.col(SETTING) < 0).select(
+        (-F.col(SETTING) - 1).alias(SETTING), F.col("median").cast("long").alias("partition_estimate"))
     rows = (settings.join(inputs.edge_rows(), "graph_id", "left")
-            .join(color.select(SETTING, "median"), SETTING, "left").join(part, SETTING, "left")
+            .join(color, SETTING, "left").join(part, SETTING, "left")
             .select(SETTING, "graph_id", F.coalesce("edges", F.lit(0).cast("long")).alias("edges"), "colors",
-                    "repetitions", F.coalesce("median", F.lit(0.0)).alias("color_estimate"),
-                    F.coalesce("estimate", F.lit(0).cast("long")).alias("partition_estimate")))
+                    "repetitions", F.coalesce("color_estimate", F.lit(0.0)).alias("color_estimate"),
+                    F.coalesce("partition_estimate", F.lit(0).cast("long")).alias("partition_estimate")))
     write_replacing(rows, results_path, [SETTING])
     ids = settings.select(SETTING)
     return inputs.spark.read.parquet(results_path).join(ids, SETTING, "left_semi").select(*ESTIMATE_COLUMNS)

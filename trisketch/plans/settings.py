@@ -16,11 +16,10 @@ GRAPH_METHODS = ("color", "independent", "partition", "exact")
 def _hash_rows_present(settings: DataFrame, hash_params: DataFrame, needed: str) -> DataFrame:
     """Per setting: whether hash rows j = 0..needed-1 of its family all exist."""
     rows = hash_params.select("family_id", "j").distinct()
-    joined = (settings.select("setting_id", "family_id", F.col(needed).alias("_needed"))
-              .join(rows, "family_id", "left")
-              .where(F.col("j").isNull() | ((F.col("j") >= 0) & (F.col("j") < F.col("_needed")))))
-    counts = joined.groupBy("setting_id").agg(F.first("_needed").alias("_needed"),
-                                              F.count("j").alias("_found"))
+    wanted = settings.select("setting_id", "family_id", F.col(needed).alias("_needed"))
+    inside = (wanted["family_id"] == rows["family_id"]) & (rows["j"] >= 0) & (rows["j"] < wanted["_needed"])
+    joined = wanted.join(rows, inside, "left")
+    counts = joined.groupBy("setting_id").agg(F.first("_needed").alias("_needed"), F.count(rows["j"]).alias("_found"))
     return counts.select("setting_id", (F.col("_found") == F.col("_needed")).alias("hash_rows_ok"))
 
 

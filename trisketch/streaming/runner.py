@@ -5,8 +5,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+BUDGET_MESSAGE = "epoch budget used up"
+
 
 class Interrupted(RuntimeError):
     """Raised inside a batch handler to stop a run at an epoch, as a crash would."""
@@ -26,7 +29,7 @@ class EpochBudget:
         if self.left is None:
             return
         if self.left <= 0:
-            raise Interrupted("epoch budget used up")
+            raise Interrupted(BUDGET_MESSAGE)
         self.left -= 1
 
 
@@ -43,17 +46,22 @@ def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], Non
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
+    error = None
     try:
         while query.isActive:
-            query.awaitTermination(poll_seconds)
+            try:
+                query.awaitTermination(poll_seconds)
+            except StreamingQueryException as exc:
+                error = exc
+                break
             if stop is not None and stop.is_set():
                 query.stop()
-        error = query.exception()
+        error = error or query.exception()
     finally:
         if query.isActive:
             query.stop()
     if error is not None:
-        if "Interrupted" in str(error) and "epoch budget used up" in str(error):
+        if BUDGET_MESSAGE in str(error) or BUDGET_MESSAGE in repr(getattr(error, "desc", "")):
             return False
         raise RuntimeError(f"streaming query failed: {error}")
     return True

@@ -101,13 +101,21 @@ class ParameterMismatch(RuntimeError):
     """A restart asked for other settings or hash rows than the run was started with."""
 
 
+def _sorted_rows(df: DataFrame) -> list[tuple]:
+    cols = sorted(df.columns)
+    return sorted(tuple(str(r[c]) for c in cols) for r in df.select(*cols).collect())
+
+
 def guard_parameters(spark: SparkSession, folder: str, params: DataFrame) -> None:
-    """Store ``params`` with a new run, or check that a resumed run uses the same rows."""
+    """Store ``params`` with a new run, or check that a resumed run uses the same rows.
+
+    Parameter rows are settings times hash rows (at most 16 per setting), so they
+    are compared on the driver.
+    """
     path = f"{folder.rstrip('/')}/_parameters"
     if not exists(spark, path):
         params.write.mode("overwrite").parquet(path)
         return
     stored = spark.read.parquet(path)
-    wanted = params.select(*stored.columns) if set(stored.columns) == set(params.columns) else None
-    if wanted is None or stored.exceptAll(wanted).count() or wanted.exceptAll(stored).count():
+    if sorted(stored.columns) != sorted(params.columns) or _sorted_rows(stored) != _sorted_rows(params):
         raise ParameterMismatch(f"the run at {folder} was started with other settings or hash rows")

@@ -34,14 +34,14 @@ def broadcast_bounded(df: DataFrame, bound_rows: int, max_rows: int = MAX_BROADC
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS, salts: int = 64) -> DataFrame:
+               max_rows: int = MAX_BROADCAST_ROWS, salts: int = 64, rows: int | None = None) -> DataFrame:
     """Join ``big`` to a small table, broadcasting it when its row count is within ``max_rows``.
 
     Beyond that the small side is replicated over ``salts`` salts and the big side
     spread by a hash of its row, so even a key with few distinct values keeps
-    ``salts`` tasks busy.
+    ``salts`` tasks busy. ``rows``, when known, saves counting the small side.
     """
-    if small.count() <= max_rows:
+    if (small.count() if rows is None else rows) <= max_rows:
         return big.join(F.broadcast(small), on, how)
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted join does not support {how!r}")

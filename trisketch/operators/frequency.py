@@ -17,10 +17,10 @@ from trisketch.functions.joins import broadcast_bounded, join_small
 SETTING = "setting_id"
 
 
-def setting_items(items: DataFrame, settings: DataFrame) -> DataFrame:
+def setting_items(items: DataFrame, settings: DataFrame, settings_rows: int | None = None) -> DataFrame:
     """Pair every item with each setting of its stream (settings carry ``lo``, ``hi``)."""
     cols = settings.select(SETTING, "stream_id", "lo", "hi")
-    return join_small(items, cols, "stream_id")
+    return join_small(items, cols, "stream_id", rows=settings_rows)
 
 
 def filter_range(paired: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def exact_f2(freqs: DataFrame, lengths: DataFrame) -> DataFrame:
                     .alias("f2_normalised")))
 
 
-def kth_frequency(freqs: DataFrame, settings: DataFrame) -> DataFrame:
+def kth_frequency(freqs: DataFrame, settings: DataFrame, settings_rows: int | None = None) -> DataFrame:
     """The top_k-th entry of the descending list of frequencies (the last one if the list is shorter).
 
     Works on the histogram of frequencies (how many items have each frequency), which
@@ -78,7 +78,8 @@ def kth_frequency(freqs: DataFrame, settings: DataFrame) -> DataFrame:
     order = Window.partitionBy(SETTING).orderBy(F.desc("freq"))
     ranked = by_value.withColumn("reach", F.sum("items").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     k = settings.select(SETTING, "top_k")
-    picked = (ranked.join(broadcast_bounded(k, settings.count()), SETTING)
+    rows = settings.count() if settings_rows is None else settings_rows
+    picked = (ranked.join(broadcast_bounded(k, rows), SETTING)
               .groupBy(SETTING)
               .agg(F.max(F.when(F.col("reach") >= F.col("top_k"), F.col("freq"))).alias("_hit"),
                    F.min("freq").alias("_last")))
@@ -86,25 +87,25 @@ def kth_frequency(freqs: DataFrame, settings: DataFrame) -> DataFrame:
     return settings.select(SETTING).join(kth, SETTING, "left")
 
 
-def heavy_hitters(freqs: DataFrame, kth: DataFrame, settings: DataFrame) -> DataFrame:
+def heavy_hitters(freqs: DataFrame, kth: DataFrame, settings_rows: int) -> DataFrame:
     """Items whose frequency reaches the k-th largest; ties can give more than top_k rows.
 
-    ``kth`` has one row per setting, so the settings count bounds it.
+    ``kth`` has one row per setting, so the settings row count bounds it.
     """
     cut = kth.where(F.col("kth").isNotNull())
-    return (freqs.join(broadcast_bounded(cut, settings.count()), SETTING).where(F.col("freq") >= F.col("kth"))
+    return (freqs.join(broadcast_bounded(cut, settings_rows), SETTING).where(F.col("freq") >= F.col("kth"))
             .select(SETTING, "item", "freq"))
 
 
-def top_items(freqs: DataFrame, settings: DataFrame, kth: DataFrame, max_k: int) -> DataFrame:
+def top_items(freqs: DataFrame, settings: DataFrame, kth: DataFrame, max_k: int, settings_rows: int) -> DataFrame:
     """The first min(top_k, distinct) items by frequency descending, then item ascending, with rank.
 
     Only heavy hitters can rank within top_k, so the ranking window sees those
     alone; ``max_k`` (the largest top_k asked for) lets Spark cut each partition to
     its first rows before the shuffle.
     """
-    k = broadcast_bounded(settings.select(SETTING, "top_k"), settings.count())
-    hitters = heavy_hitters(freqs, kth, settings).join(k, SETTING)
+    k = broadcast_bounded(settings.select(SETTING, "top_k"), settings_rows)
+    hitters = heavy_hitters(freqs, kth, settings_rows).join(k, SETTING)
     order = Window.partitionBy(SETTING).orderBy(F.desc("freq"), F.asc("item"))
     ranked = hitters.withColumn("rank", F.row_number().over(order))
     return (ranked.where(F.col("rank") <= F.lit(max_k)).where(F.col("rank") <= F.col("top_k"))

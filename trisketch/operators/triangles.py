@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import affine_hash
 from trisketch.functions.joins import HOT_FLOOR, hot_keys, salted_lookup_join
 from trisketch.operators.graph import GRAPH, edge_ends
+from trisketch.session import materialize
 
 
 def oriented_edges(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> tuple[DataFrame, DataFrame]:
     """Edges as (src, dst) with src before dst in (degree, id) order, and the hot-vertex list.
 
-    The canonical edges and the oriented result are checkpointed to the session's
+    The canonical edges and the oriented result are written once to the session's
     checkpoint folder: the later steps read each of them several times, and reading
     stored rows is cheaper and safer than recomputing their lineage (a lost
     executor then costs one stage, not the whole history).
     """
     by = list(by)
-    stored = canon.select(*by, "u", "v").checkpoint(eager=True)
+    stored = materialize(canon.select(*by, "u", "v"), "canonical_edges")
     degree = edge_ends(stored, by).groupBy(*by, "vertex").agg(F.count("*").alias("degree"))
     hot = hot_keys(degree, by + ["vertex"], "degree", total=2 * stored.count(), floor=hot_floor)
     du = degree.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("du"))
@@ -39,7 +40,7 @@ def oriented_edges(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> tu
     forward = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
     oriented = both.select(*by, F.when(forward, F.col("u")).otherwise(F.col("v")).alias("src"),
                            F.when(forward, F.col("v")).otherwise(F.col("u")).alias("dst"))
-    return oriented.checkpoint(eager=True), hot
+    return materialize(oriented, "oriented_edges"), hot
 
 
 def closing_vertices(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> DataFrame:
@@ -58,7 +59,7 @@ def closing_vertices(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) ->
 
 
 def triangle_count(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> DataFrame:
-    """Triangles per group; groups with edges but no triangle give 0, groups without edges no row."""
+    """Triangles per group; a group without any two-edge path may have no row (read it as 0)."""
     by = list(by)
     closing = closing_vertices(canon, by, hot_floor)
     return closing.groupBy(*by).agg(F.sum(F.size("common")).cast("long").alias("triangles"))

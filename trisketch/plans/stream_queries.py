@@ -19,6 +19,7 @@ from trisketch.operators import frequency, sketch
 from trisketch.plans.settings import valid_stream_settings
 from trisketch.sources.item_text import (dedupe_stream_lines, invalid_stream_tokens, line_token_counts,
                                          parse_items)
+from trisketch.session import pin_small
 from trisketch.tables import read_table
 
 SETTING = "setting_id"
@@ -73,7 +74,7 @@ class StreamStats:
 
     @cached_property
     def paired(self) -> DataFrame:
-        return self._cut(frequency.setting_items(self.items, self.settings))
+        return self._cut(frequency.setting_items(self.items, self.settings, self.n_settings))
 
     @cached_property
     def in_range(self) -> DataFrame:
@@ -86,7 +87,8 @@ class StreamStats:
     @cached_property
     def lengths(self) -> DataFrame:
         sizes = batch_sizes(self.lines)
-        per_setting = self._cut(join_small(sizes, self.settings.select(SETTING, "stream_id"), "stream_id"))
+        per_setting = self._cut(join_small(sizes, self.settings.select(SETTING, "stream_id"), "stream_id",
+                                           rows=self.n_settings))
         lines = per_setting.groupBy(SETTING).agg(F.sum("lines").alias("lines"))
         counts = self.paired.groupBy(SETTING).agg(
             F.count("*").alias("items"),
@@ -134,11 +136,11 @@ class StreamStats:
 
     @cached_property
     def kth(self) -> DataFrame:
-        return frequency.kth_frequency(self.freqs, self.settings)
+        return frequency.kth_frequency(self.freqs, self.settings, self.n_settings)
 
     @cached_property
     def hitters(self) -> DataFrame:
-        return frequency.heavy_hitters(self.freqs, self.kth, self.settings)
+        return frequency.heavy_hitters(self.freqs, self.kth, self.n_settings)
 
     def errors(self) -> DataFrame:
         cs = frequency.relative_error(self.hitters, self.cs_estimates, "cs_error")
@@ -147,7 +149,7 @@ class StreamStats:
 
     def top(self) -> DataFrame:
         max_k = self.settings.agg(F.max("top_k")).first()[0] or 0
-        top = frequency.top_items(self.freqs, self.settings, self.kth, max_k)
+        top = frequency.top_items(self.freqs, self.settings, self.kth, max_k, self.n_settings)
         cs = self.cs_estimates.withColumnRenamed("estimate", "cs_estimate")
         cm = self.cm_estimates.withColumnRenamed("estimate", "cm_estimate")
         return (top.join(cs, [SETTING, "item"], "left").join(cm, [SETTING, "item"], "left")
@@ -180,9 +182,12 @@ class StreamTables:
         self.lines = read_table(spark, folder, "stream_lines")
         self.hash_params = read_table(spark, folder, "hash_params")
         self.stream_settings = read_table(spark, folder, "stream_settings")
+        self._valid = None
 
     def valid_settings(self) -> DataFrame:
-        return valid_stream_settings(self.stream_settings, self.hash_params)
+        if self._valid is None:
+            self._valid = pin_small(valid_stream_settings(self.stream_settings, self.hash_params))
+        return self._valid
 
     def stats(self, lines: DataFrame | None = None) -> StreamStats:
         return StreamStats(self.lines if lines is None else lines, self.valid_settings(), self.hash_params)

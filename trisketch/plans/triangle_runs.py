@@ -16,7 +16,7 @@ from trisketch.functions.joins import join_small
 from trisketch.functions.stats import small_group_median
 from trisketch.operators import coloring, graph, triangles
 from trisketch.plans.settings import valid_graph_settings
-from trisketch.session import new_run_folder
+from trisketch.session import new_run_folder, pin_small
 from trisketch.sources.edge_text import LINE_KEYS, classify_edge_lines, invalid_edge_lines
 from trisketch.tables import read_table
 
@@ -33,9 +33,12 @@ class GraphInputs:
         self.graphs = read_table(spark, folder, "graphs")
         self.hash_params = read_table(spark, folder, "hash_params")
         self.graph_settings = read_table(spark, folder, "graph_settings")
+        self._valid = None
 
     def valid_settings(self) -> DataFrame:
-        return valid_graph_settings(self.graph_settings, self.graphs, self.hash_params)
+        if self._valid is None:
+            self._valid = pin_small(valid_graph_settings(self.graph_settings, self.graphs, self.hash_params))
+        return self._valid
 
     def text_lines(self) -> DataFrame:
         """Valid lines of uploaded files, each (file, line number) once."""
@@ -91,18 +94,18 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     """
     method = F.col("method")
     cols = [SETTING, "run", "cls", "u", "v"]
-    color = color_runs(settings.where(method == "color"), hash_params)
+    color = pin_small(color_runs(settings.where(method == "color"), hash_params))
     ce = _settings_edges(canon, color)
     cu = affine_hash(F.col("u"), F.col("a"), F.col("b"), F.col("colors"))
     cv = affine_hash(F.col("v"), F.col("a"), F.col("b"), F.col("colors"))
     color_edges = ce.where(cu == cv).select(SETTING, "run", cu.alias("cls"), "u", "v")
-    indep = independent_runs(settings.where(method == "independent"))
+    indep = pin_small(independent_runs(settings.where(method == "independent")))
     ie = _settings_edges(canon, indep)
     iu = seeded_uniform(F.col("seed"), [F.col("u")], F.col("colors"))
     iv = seeded_uniform(F.col("seed"), [F.col("v")], F.col("colors"))
     indep_edges = ie.where(iu == iv).select(SETTING, "run", iu.alias("cls"), "u", "v")
-    single = settings.where(method.isin("partition", "exact")).select(
-        SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run"))
+    single = pin_small(settings.where(method.isin("partition", "exact")).select(
+        SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run")))
     se = _settings_edges(canon, single)
     bucket = F.when(F.col("method") == "partition",
                     seeded_uniform(F.col("salt"), [F.col("u"), F.col("v")], F.col("colors"))).otherwise(F.lit(0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed for: adaptive execution re-plans joins and
 # splits skewed partitions at run time, and timestamps are read as UTC.
@@ -46,3 +46,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/trisketch/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage like a reliable checkpoint but computes the rows only once and
+    stores them columnar, so later steps that read them several times scan stored
+    files, and adaptive execution sees their real size.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def pin_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Hold a small derived table (validated settings, run lists) as a local relation.
+
+    Collects at most ``max_rows`` + 1 rows; within the limit the rows are re-created as
+    a local relation that every later use reads without recomputation and that Spark
+    knows to be small. A larger table is written once instead.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return materialize(df, "pinned")
+    return df.sparkSession.createDataFrame(rows, df.schema)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.plans.settings import valid_stream_settings
-from trisketch.session import new_run_folder
+from trisketch.session import new_run_folder, pin_small
 from trisketch.streaming import jobs
 from trisketch.streaming.sources import open_line_stream
 from trisketch.tables import read_table, table_path
@@ -21,7 +21,8 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _settings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     hash_params = read_table(spark, folder, "hash_params")
-    return valid_stream_settings(read_table(spark, folder, "stream_settings"), hash_params), hash_params
+    settings = pin_small(valid_stream_settings(read_table(spark, folder, "stream_settings"), hash_params))
+    return settings, hash_params
 
 
 def landed_stream_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,11 @@ def closing_vertices(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) ->
     """
     by = list(by)
     oriented, hot = oriented_edges(canon, by, hot_floor)
-    forward = oriented.groupBy(*by, "src").agg(F.collect_list("dst").alias("out_src"))
+    # Stating every key as non-null lets both uses of the forward lists share one shuffle.
+    known = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    for c in by:
+        known = known & F.col(c).isNotNull()
+    forward = oriented.where(known).groupBy(*by, "src").agg(F.collect_list("dst").alias("out_src"))
     pairs = forward.select(*by, "src", "out_src", F.explode("out_src").alias("dst"))
     out_dst = forward.select(*by, F.col("src").alias("dst"), F.col("out_src").alias("out_dst"))
     joined = salted_lookup_join(pairs, out_dst, by + ["dst"], hot.withColumnRenamed("vertex", "dst"),

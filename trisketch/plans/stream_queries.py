@@ -2,7 +2,10 @@
 
 :class:`StreamStats` derives everything for a set of lines and valid settings in one
 place: items, in-range items, exact frequencies, both sketches, estimates, heavy
-hitters and the report. With ``cutoffs`` it keeps, per setting, only the batches up
+hitters and the report. The frequency table, sketch coordinates and estimates feed
+several statistics each, so they are written once to the checkpoint folder when
+first used; setting-sized results (lengths, k-th frequencies, sketch cells within
+the broadcast bound) are held as local relations. With ``cutoffs`` it keeps, per setting, only the batches up
 to its admission cut-off (see :func:`admitted_batches`).
 """
 
@@ -19,7 +22,7 @@ from trisketch.operators import frequency, sketch
 from trisketch.plans.settings import valid_stream_settings
 from trisketch.sources.item_text import (dedupe_stream_lines, invalid_stream_tokens, line_token_counts,
                                          parse_items)
-from trisketch.session import pin_small
+from trisketch.session import materialize, pin_small
 from trisketch.tables import read_table
 
 SETTING = "setting_id"
@@ -82,7 +85,7 @@ class StreamStats:
 
     @cached_property
     def freqs(self) -> DataFrame:
-        return frequency.item_frequencies(self.in_range)
+        return materialize(frequency.item_frequencies(self.in_range), "item_frequencies")
 
     @cached_property
     def lengths(self) -> DataFrame:
@@ -94,9 +97,10 @@ class StreamStats:
             F.count("*").alias("items"),
             F.count_if(F.col("item").between(F.col("lo"), F.col("hi"))).alias("in_range"))
         zero = F.lit(0).cast("long")
-        return (self.settings.select(SETTING).join(lines, SETTING, "left").join(counts, SETTING, "left")
-                .select(SETTING, F.coalesce("lines", zero).alias("lines"),
-                        F.coalesce("items", zero).alias("items"), F.coalesce("in_range", zero).alias("in_range")))
+        return pin_small(self.settings.select(SETTING).join(lines, SETTING, "left").join(counts, SETTING, "left")
+                         .select(SETTING, F.coalesce("lines", zero).alias("lines"),
+                                 F.coalesce("items", zero).alias("items"),
+                                 F.coalesce("in_range", zero).alias("in_range")))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -104,7 +108,7 @@ class StreamStats:
 
     @cached_property
     def coords(self) -> DataFrame:
-        return sketch.sketch_coordinates(self.freqs, self.rows, 16 * self.n_settings)
+        return materialize(sketch.sketch_coordinates(self.freqs, self.rows, 16 * self.n_settings), "coordinates")
 
     @cached_property
     def cells_bound(self) -> int:
@@ -112,19 +116,19 @@ class StreamStats:
 
     @cached_property
     def signed(self) -> DataFrame:
-        return sketch.count_sketch(self.coords)
+        return pin_small(sketch.count_sketch(self.coords), self.cells_bound + 1)
 
     @cached_property
     def unsigned(self) -> DataFrame:
-        return sketch.count_min(self.coords)
+        return pin_small(sketch.count_min(self.coords), self.cells_bound + 1)
 
     @cached_property
     def cs_estimates(self) -> DataFrame:
-        return sketch.count_sketch_estimate(self.coords, self.signed, self.cells_bound)
+        return materialize(sketch.count_sketch_estimate(self.coords, self.signed, self.cells_bound), "cs_estimates")
 
     @cached_property
     def cm_estimates(self) -> DataFrame:
-        return sketch.count_min_estimate(self.coords, self.unsigned, self.cells_bound)
+        return materialize(sketch.count_min_estimate(self.coords, self.unsigned, self.cells_bound), "cm_estimates")
 
     @cached_property
     def distinct(self) -> DataFrame:
@@ -136,7 +140,7 @@ class StreamStats:
 
     @cached_property
     def kth(self) -> DataFrame:
-        return frequency.kth_frequency(self.freqs, self.settings, self.n_settings)
+        return pin_small(frequency.kth_frequency(self.freqs, self.settings, self.n_settings))
 
     @cached_property
     def hitters(self) -> DataFrame:

@@ -68,7 +68,7 @@ def pin_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     a local relation that every later use reads without recomputation and that Spark
     knows to be small. A larger table is written once instead.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    rows = df.limit(max_rows + 1).collect() if max_rows <= 2_000_000 else None
+    if rows is None or len(rows) > max_rows:
         return materialize(df, "pinned")
     return df.sparkSession.createDataFrame(rows, df.schema)

@@ -22,6 +22,7 @@ from trisketch.operators import frequency, sketch
 from trisketch.plans.stream_queries import StreamStats, admitted_batches, batch_sizes, cutoffs_of
 from trisketch.sources.item_text import invalid_stream_tokens, parse_items, tokens
 from trisketch.streaming.runner import EpochBudget, run_foreach_batch
+from trisketch.session import materialize, pin_small
 from trisketch.streaming.storage import EpochStore, VersionedTable, guard_parameters
 
 SETTING = "setting_id"
@@ -278,8 +279,8 @@ class StoredStreamStats(StreamStats):
         self.hash_params = hash_params
         self.cutoffs = None
         self.n_settings = settings.count()
-        self.__dict__["freqs"] = freqs
-        self.__dict__["lengths"] = lengths
+        self.__dict__["freqs"] = materialize(freqs, "item_frequencies")
+        self.__dict__["lengths"] = pin_small(lengths)
 
 
 def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFrame, hash_params: DataFrame,

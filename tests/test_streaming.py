@@ -111,3 +111,14 @@ def test_upsert_merges_each_batch_once(spark, scratch_dir):
     want = parse_items(lines).groupBy("stream_id", "item").agg(
         F.count("*").alias("freq"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
     assert sorted_rows(final) == sorted_rows(want.select(*final.columns))
+
+
+def test_run_stops_once_every_threshold_is_reached(spark, scratch_dir):
+    rows = made_up_lines(n_batches=30, seed=11)
+    lines = write_replay(spark, rows, f"{scratch_dir}/replay", per_file=1)
+    s = settings(spark, [(1, 1, 3, 8, 1, 30, 3, 1, 10), (2, 2, 2, 4, 5, 10, 2, 1, 6)])
+    stream = open_line_stream(spark, f"{scratch_dir}/replay/part-*", max_files_per_trigger=1)
+    admitted = jobs.take_until(spark, stream, s, f"{scratch_dir}/take")
+    assert sorted_rows(admitted) == sorted_rows(admitted_batches(batch_sizes(lines), s))
+    from trisketch.streaming.storage import EpochStore
+    assert len(EpochStore(spark, f"{scratch_dir}/take").committed()) < 30

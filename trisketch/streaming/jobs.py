@@ -51,6 +51,33 @@ def _item_values(line):
 
 # ---------------------------------------------------------------- landing and ledgers
 
+SEEN = "stream_id INT, seen BIGINT"
+
+
+class ThresholdWatch:
+    """Lines seen per stream, merged once per epoch, and whether every setting's threshold is reached.
+
+    The totals are a versioned table with one row per stream, so checking them costs
+    the same at the first epoch and the millionth.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: DataFrame):
+        self.totals = VersionedTable(spark, f"{folder}/_seen", SEEN)
+        self.thresholds = settings.select(SETTING, "stream_id", "stop_after")
+        self.stop = threading.Event()
+
+    def add(self, epoch: int, sizes: DataFrame) -> None:
+        fresh = sizes.groupBy("stream_id").agg(F.sum("lines").alias("seen"))
+        merged = (self.totals.before(epoch).unionByName(fresh)
+                  .groupBy("stream_id").agg(F.sum("seen").alias("seen")))
+        self.totals.commit(epoch, merged)
+
+    def check(self) -> None:
+        pending = (self.thresholds.join(self.totals.current(), "stream_id", "left")
+                   .where(F.col("stop_after").isNull() | (F.coalesce("seen", F.lit(0)) < F.col("stop_after"))))
+        if pending.isEmpty():
+            self.stop.set()
+
 def land_stream(stream: DataFrame, landing: str, checkpoint: str) -> None:
     """Write every row unchanged to parquet; the file sink's log makes it exactly once."""
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -80,19 +107,15 @@ def take_until(spark: SparkSession, stream: DataFrame, settings: DataFrame, fold
     """Admit whole batches per setting until its stop threshold, stopping the stream once all are reached."""
     store = EpochStore(spark, folder)
     guard_parameters(spark, folder, settings.select(SETTING, "stream_id", "stop_after"))
-    stop = threading.Event()
-    thresholds = settings.select(SETTING, "stream_id", "stop_after")
+    watch = ThresholdWatch(spark, folder, settings)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         store.write("ledger", batch_sizes(batch), epoch)
+        watch.add(epoch, store.read_epoch("ledger", epoch))
         store.commit(epoch)
-        totals = store.read("ledger", LEDGER).groupBy("stream_id").agg(F.sum("lines").alias("seen"))
-        pending = (thresholds.join(totals, "stream_id", "left")
-                   .where(F.col("stop_after").isNull() | (F.coalesce("seen", F.lit(0)) < F.col("stop_after"))))
-        if pending.count() == 0:
-            stop.set()
+        watch.check()
 
-    run_foreach_batch(stream, handle, f"{folder}/_checkpoint", stop=stop)
+    run_foreach_batch(stream, handle, f"{folder}/_checkpoint", stop=watch.stop)
     sizes = store.read("ledger", LEDGER).groupBy("stream_id", "batch_time").agg(F.sum("lines").alias("lines"))
     return admitted_batches(sizes, settings)
 
@@ -297,9 +320,8 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
         settings.select(SETTING, "depth", "top_k", "stop_after"), SETTING))
     store = EpochStore(spark, folder)
     spend = EpochBudget(budget)
-    stop = threading.Event()
+    watch = ThresholdWatch(spark, folder, settings)
     pairing = settings.select(SETTING, "stream_id", "lo", "hi")
-    thresholds = settings.select(SETTING, "stream_id", "stop_after")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spend.spend()
@@ -314,16 +336,14 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
         if quarantine:
             store.write("quarantine", invalid_stream_tokens(batch), epoch)
         store.write("ledger", batch_sizes(batch), epoch)
+        if use_threshold:
+            watch.add(epoch, store.read_epoch("ledger", epoch))
         store.commit(epoch)
         batch.unpersist()
         if use_threshold:
-            totals = store.read("ledger", LEDGER).groupBy("stream_id").agg(F.sum("lines").alias("seen"))
-            pending = (thresholds.join(totals, "stream_id", "left")
-                       .where(F.col("stop_after").isNull() | (F.coalesce("seen", F.lit(0)) < F.col("stop_after"))))
-            if pending.count() == 0:
-                stop.set()
+            watch.check()
 
-    finished = run_foreach_batch(stream, handle, f"{folder}/_checkpoint", stop=stop)
+    finished = run_foreach_batch(stream, handle, f"{folder}/_checkpoint", stop=watch.stop)
     return store, finished
 
 

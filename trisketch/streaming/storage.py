@@ -49,6 +49,10 @@ class EpochStore:
     def write(self, name: str, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/epoch={epoch}")
 
+    def read_epoch(self, name: str, epoch: int) -> DataFrame:
+        """The rows one epoch wrote to ``name`` (committed or not)."""
+        return self.spark.read.parquet(f"{self.path(name)}/epoch={epoch}")
+
     def commit(self, epoch: int) -> None:
         marker = self.spark.createDataFrame([(epoch,)], "committed LONG")
         marker.write.mode("overwrite").parquet(f"{self.path('_commits')}/epoch={epoch}")

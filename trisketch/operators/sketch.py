@@ -101,3 +101,22 @@ def tag_cells(signed: DataFrame, unsigned: DataFrame) -> DataFrame:
     """Both sketches in one frame with ``kind`` 'signed' or 'unsigned'."""
     return (signed.select(SETTING, F.lit("signed").alias("kind"), "j", "bucket", "counter")
             .unionByName(unsigned.select(SETTING, F.lit("unsigned").alias("kind"), "j", "bucket", "counter")))
+
+
+def both_sketches(coords: DataFrame) -> DataFrame:
+    """Signed and unsigned counters of every cell in one aggregation (``signed``, ``unsigned``)."""
+    return coords.groupBy(*CELL).agg(F.sum(F.col("sign").cast("long") * F.col("freq")).alias("signed"),
+                                      F.sum("freq").alias("unsigned"))
+
+
+def both_estimates(coords: DataFrame, cells: DataFrame, cells_bound: int) -> DataFrame:
+    """Count Sketch (median of signed) and Count-Min (min of unsigned) estimates in one pass.
+
+    ``coords`` may cover any subset of items (all of them, heavy hitters, a top list),
+    so callers estimate only the items they report.
+    """
+    looked = coords.join(broadcast_bounded(cells, cells_bound), CELL, "left")
+    signed = F.coalesce(F.col("signed"), F.lit(0).cast("long"))
+    unsigned = F.coalesce(F.col("unsigned"), F.lit(0).cast("long"))
+    return looked.groupBy(SETTING, "item").agg(small_group_median(F.col("sign") * signed).alias("cs_estimate"),
+                                               F.min(unsigned).alias("cm_estimate"))

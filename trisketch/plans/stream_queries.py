@@ -106,29 +106,46 @@ class StreamStats:
     def rows(self) -> DataFrame:
         return sketch.sketch_rows(self.settings, self.hash_params)
 
+    def coordinates_of(self, items: DataFrame) -> DataFrame:
+        """Bucket and sign of ``items`` (setting_id, item, freq) in every row of their setting."""
+        return sketch.sketch_coordinates(items, self.rows, 16 * self.n_settings)
+
     @cached_property
     def coords(self) -> DataFrame:
-        return materialize(sketch.sketch_coordinates(self.freqs, self.rows, 16 * self.n_settings), "coordinates")
+        return self.coordinates_of(self.freqs)
 
     @cached_property
     def cells_bound(self) -> int:
         return sketch.cell_bound(self.settings)
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Both sketches, one row per cell with ``signed`` and ``unsigned`` counters."""
+        return pin_small(sketch.both_sketches(self.coords), self.cells_bound + 1)
+
     @cached_property
     def signed(self) -> DataFrame:
-        return pin_small(sketch.count_sketch(self.coords), self.cells_bound + 1)
+        return self.cells.select(*sketch.CELL, F.col("signed").alias("counter"))
 
     @cached_property
     def unsigned(self) -> DataFrame:
-        return pin_small(sketch.count_min(self.coords), self.cells_bound + 1)
+        return self.cells.select(*sketch.CELL, F.col("unsigned").alias("counter"))
+
+    def estimates_of(self, items: DataFrame) -> DataFrame:
+        """Both estimates of the given (setting_id, item, freq) rows."""
+        return sketch.both_estimates(self.coordinates_of(items), self.cells, self.cells_bound)
+
+    @cached_property
+    def estimates(self) -> DataFrame:
+        return materialize(self.estimates_of(self.freqs), "estimates")
 
     @cached_property
     def cs_estimates(self) -> DataFrame:
-        return materialize(sketch.count_sketch_estimate(self.coords, self.signed, self.cells_bound), "cs_estimates")
+        return self.estimates.select(SETTING, "item", F.col("cs_estimate").alias("estimate"))
 
     @cached_property
     def cm_estimates(self) -> DataFrame:
-        return materialize(sketch.count_min_estimate(self.coords, self.unsigned, self.cells_bound), "cm_estimates")
+        return self.estimates.select(SETTING, "item", F.col("cm_estimate").alias("estimate"))
 
     @cached_property
     def distinct(self) -> DataFrame:
@@ -146,22 +163,29 @@ class StreamStats:
     def hitters(self) -> DataFrame:
         return frequency.heavy_hitters(self.freqs, self.kth, self.n_settings)
 
+    def hitter_errors(self) -> DataFrame:
+        """Heavy hitters per setting with the mean relative error of both sketches."""
+        est = self.estimates_of(self.hitters)
+        joined = self.hitters.join(est, [SETTING, "item"])
+        f = F.col("freq").cast("double")
+        return joined.groupBy(SETTING).agg(
+            F.count("*").alias("hitters"),
+            F.avg(F.abs(f - F.col("cs_estimate").cast("double")) / f).alias("cs_error"),
+            F.avg(F.abs(f - F.col("cm_estimate").cast("double")) / f).alias("cm_error"))
+
     def errors(self) -> DataFrame:
-        cs = frequency.relative_error(self.hitters, self.cs_estimates, "cs_error")
-        cm = frequency.relative_error(self.hitters, self.cm_estimates, "cm_error").drop("hitters")
-        return cs.join(cm, SETTING)
+        return self.hitter_errors()
 
     def top(self) -> DataFrame:
         max_k = self.settings.agg(F.max("top_k")).first()[0] or 0
         top = frequency.top_items(self.freqs, self.settings, self.kth, max_k, self.n_settings)
-        cs = self.cs_estimates.withColumnRenamed("estimate", "cs_estimate")
-        cm = self.cm_estimates.withColumnRenamed("estimate", "cm_estimate")
-        return (top.join(cs, [SETTING, "item"], "left").join(cm, [SETTING, "item"], "left")
+        est = self.estimates_of(top.select(SETTING, "item", "freq"))
+        return (top.join(est, [SETTING, "item"], "left")
                 .select(SETTING, "rank", "item", "freq", "cs_estimate", "cm_estimate"))
 
     def report(self) -> DataFrame:
         """One statistics row per setting."""
-        cs_err = frequency.relative_error(self.hitters, self.cs_estimates, "avg_error").drop("hitters")
+        cs_err = self.hitter_errors().select(SETTING, F.col("cs_error").alias("avg_error"))
         f2e = sketch.f2_from_estimates(self.cs_estimates, self.lengths)
         return (self.settings.select(SETTING, "depth", "width", "lo", "hi", "top_k")
                 .join(self.lengths.select(SETTING, "lines", "in_range"), SETTING, "left")
@@ -172,7 +196,7 @@ class StreamStats:
 
     def count_min_report(self) -> DataFrame:
         """Lengths, distinct items, exact F2, Count-Min cell F2 and Count-Min error per setting."""
-        cm_err = frequency.relative_error(self.hitters, self.cm_estimates, "cm_error").drop("hitters")
+        cm_err = self.hitter_errors().select(SETTING, "cm_error")
         cells = sketch.f2_from_cells(self.unsigned, self.settings)
         return (self.lengths.join(self.distinct, SETTING, "left").join(self.f2.select(SETTING, "f2"), SETTING, "left")
                 .join(cells, SETTING, "left").join(cm_err, SETTING, "left")

@@ -87,3 +87,17 @@ def graph_summary(edges: DataFrame, graph_ids: DataFrame) -> DataFrame:
         F.coalesce("canonical", zero).alias("canonical"),
         F.coalesce("vertices", zero).alias("vertices"),
         "max_id")
+
+
+def degree_distribution(canon: DataFrame, by=GRAPH) -> DataFrame:
+    """How many vertices have each degree, per group; shows the skew a count will meet."""
+    by = list(by)
+    degree = edge_ends(canon, by).groupBy(*by, "vertex").agg(F.count("*").alias("degree"))
+    return degree.groupBy(*by, "degree").agg(F.count("*").alias("vertices"))
+
+
+def wedge_counts(canon: DataFrame, by=GRAPH) -> DataFrame:
+    """Paths of length two per group: the sum over vertices of degree * (degree - 1) / 2, exact."""
+    by = list(by)
+    degree = edge_ends(canon, by).groupBy(*by, "vertex").agg(F.count("*").cast("decimal(38,0)").alias("d"))
+    return degree.groupBy(*by).agg(F.sum(F.col("d") * (F.col("d") - 1) / 2).cast("decimal(38,0)").alias("wedges"))

@@ -153,3 +153,20 @@ def typed_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_edge_lines(read_table(spark, folder, "edge_lines"))
+
+
+def degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices per degree of every graph's simple graph."""
+    return graph.degree_distribution(graph.canonical_edges(_edges(spark, folder)))
+
+
+def transitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Global clustering coefficient: 3 * triangles / wedges per graph present in edges (NULL without wedges)."""
+    edges = _edges(spark, folder)
+    canon = graph.canonical_edges(edges)
+    tri = _fill_graphs(edges, triangles.triangle_count(canon), "triangles")
+    wedges = graph.wedge_counts(canon)
+    out = tri.join(wedges, "graph_id", "left")
+    w = F.coalesce(F.col("wedges"), F.lit(0).cast("decimal(38,0)"))
+    return out.select("graph_id", "triangles", w.alias("wedges"),
+                      F.when(w > 0, F.lit(3.0) * F.col("triangles") / w.cast("double")).alias("transitivity"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,14 @@ def build_session(master: str = "local[*]", app_name: str = "trisketch", shuffle
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; all job state and written tables go below it."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
+    """The shared folder named by ``spark.checkpoint.dir``; all job state and written tables go below it.
+
+    A local session without the setting gets a fresh temporary folder (there is only
+    one machine); on a cluster the setting is required.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")

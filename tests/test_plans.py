@@ -4,6 +4,7 @@ import os
 
 from conftest import data_dir
 
+from trisketch.operators import frequency
 from trisketch.plans import graph_queries, stream_queries
 
 
@@ -22,5 +23,6 @@ def test_no_python_or_cartesian_nodes(spark):
 
 def test_scans_read_only_needed_columns(spark):
     folder = os.path.join(data_dir(), "sf0.001")
-    plan = plan_of(stream_queries.item_frequencies(spark, folder))
+    stats = stream_queries.StreamTables(spark, folder).stats()
+    plan = plan_of(frequency.item_frequencies(stats.in_range))
     assert "ReadSchema: struct<stream_id:int,line:string>" in plan

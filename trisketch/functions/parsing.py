@@ -10,6 +10,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def looks_integer(text: Column) -> Column:
+    """True when ``text`` is an optional sign followed by ASCII digits."""
     return text.rlike(INTEGER_PATTERN)
 
 

@@ -30,10 +30,12 @@ def _fill_graphs(edges: DataFrame, values: DataFrame, column: str) -> DataFrame:
 
 
 def canonical_edge_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Simple undirected edge set of every graph (u < v), without loops, null ends or repeats."""
     return graph.canonical_edges(_edges(spark, folder))
 
 
 def edge_rows_per_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge rows as loaded per registered graph, repeats and loops counted; 0 for graphs without rows."""
     counts = graph.edge_rows(_edges(spark, folder))
     graphs = read_table(spark, folder, "graphs").select("graph_id")
     return graphs.join(counts, "graph_id", "left").select(
@@ -41,14 +43,17 @@ def edge_rows_per_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def largest_vertex_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest end id of every graph with complete rows (the size a colour lookup table would need)."""
     return graph.max_vertex_id(_edges(spark, folder))
 
 
 def vertex_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted neighbour array and degree of every vertex of every simple graph."""
     return graph.adjacency(graph.canonical_edges(_edges(spark, folder)))
 
 
 def graph_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-row and simple-graph profile of every registered graph, to check uploads before counting."""
     return graph.graph_summary(_edges(spark, folder), read_table(spark, folder, "graphs"))
 
 
@@ -57,27 +62,32 @@ def _default_row(spark, folder) -> dict:
 
 
 def affine_vertex_colors(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared affine colour of every vertex with the default hash row and colour count."""
     row = _default_row(spark, folder)
     canon = graph.canonical_edges(_edges(spark, folder))
     return coloring.color_vertices(canon, COLORS, row["a"], row["b"])
 
 
 def independent_vertex_colors(spark: SparkSession, folder: str) -> DataFrame:
+    """Independent seeded colour of every vertex with the default seed and colour count."""
     canon = graph.canonical_edges(_edges(spark, folder))
     return coloring.color_vertices_independent(canon, COLORS, SEED)
 
 
 def same_color_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical edges whose ends share their affine colour, the first round's sample."""
     row = _default_row(spark, folder)
     canon = graph.canonical_edges(_edges(spark, folder))
     return coloring.monochromatic_edges(canon, COLORS, row["a"], row["b"])
 
 
 def random_edge_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded random bucket of every canonical edge."""
     return coloring.bucket_edges(graph.canonical_edges(_edges(spark, folder)), COLORS, SEED)
 
 
 def color_triple_replicas(spark: SparkSession, folder: str) -> DataFrame:
+    """Each canonical edge once per colour, keyed by the sorted colour triple it may close."""
     row = _default_row(spark, folder)
     canon = graph.canonical_edges(_edges(spark, folder))
     return coloring.replicate_by_color_triple(canon, COLORS, row["a"], row["b"]).select(
@@ -89,6 +99,7 @@ def _run_rows(spark, folder) -> list[dict]:
 
 
 def color_class_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Monochromatic edges per graph, run and colour: the load of each first-round group."""
     canon = graph.canonical_edges(_edges(spark, folder))
     per_run = with_runs(canon, _run_rows(spark, folder))
     mono = coloring.monochromatic_edges(per_run, COLORS, F.col("a"), F.col("b"))
@@ -97,18 +108,21 @@ def color_class_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def triangles_per_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact triangle count of every graph present in edges (0 when it has none)."""
     edges = _edges(spark, folder)
     counts = triangles.triangle_count(graph.canonical_edges(edges))
     return _fill_graphs(edges, counts, "triangles")
 
 
 def triangles_per_color_triple(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of every graph split by the sorted colours of their vertices."""
     row = _default_row(spark, folder)
     canon = graph.canonical_edges(_edges(spark, folder))
     return triangles.triangles_by_color_triple(canon, COLORS, row["a"], row["b"])
 
 
 def two_round_exact_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact triangle totals from the two-round count over colour-triple groups."""
     row = _default_row(spark, folder)
     edges = _edges(spark, folder)
     replicated = coloring.replicate_by_color_triple(graph.canonical_edges(edges), COLORS, row["a"], row["b"])
@@ -118,6 +132,7 @@ def two_round_exact_triangles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def color_sampling_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """C squared times the monochromatic triangles, per graph and affine-colour run (0 for empty runs)."""
     edges = _edges(spark, folder)
     runs = _run_rows(spark, folder)
     per_run = with_runs(graph.canonical_edges(edges), runs)
@@ -132,6 +147,7 @@ def color_sampling_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def independent_color_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """C squared times the triangles whose vertices share an independent seeded colour."""
     edges = _edges(spark, folder)
     mono = coloring.monochromatic_edges_independent(graph.canonical_edges(edges), COLORS, SEED)
     counts = triangles.triangle_count(mono, ["graph_id", "color"])
@@ -140,6 +156,7 @@ def independent_color_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """C squared times the triangles whose three edges share a seeded random bucket."""
     edges = _edges(spark, folder)
     bucketed = coloring.bucket_edges(graph.canonical_edges(edges), COLORS, SEED)
     counts = triangles.triangle_count(bucketed, ["graph_id", "bucket"])
@@ -148,10 +165,12 @@ def partition_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed (u, v) of every valid uploaded edge line; a line stored twice gives two rows."""
     return read_edges(read_table(spark, folder, "edge_lines"))
 
 
 def quarantined_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid uploaded edge lines, once per file and line number, with the reason."""
     return invalid_edge_lines(read_table(spark, folder, "edge_lines"))
 
 

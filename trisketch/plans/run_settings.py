@@ -13,6 +13,7 @@ from trisketch.tables import read_table
 
 
 def setting_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity and failed rules of every graph and stream setting."""
     return validate_settings(read_table(spark, folder, "graph_settings"), read_table(spark, folder, "stream_settings"),
                              read_table(spark, folder, "graphs"), read_table(spark, folder, "hash_params"))
 
@@ -38,4 +39,5 @@ def run_all(spark: SparkSession, folder: str, results: str) -> DataFrame:
 
 
 def run_all_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every valid setting into fresh result tables; return each setting's status."""
     return run_all(spark, folder, new_run_folder(spark, "run_all_settings"))

@@ -71,8 +71,10 @@ def validate_settings(graph_settings: DataFrame, stream_settings: DataFrame, gra
 
 
 def valid_graph_settings(graph_settings: DataFrame, graphs: DataFrame, hash_params: DataFrame) -> DataFrame:
+    """Graph settings that pass every rule."""
     return check_graph_settings(graph_settings, graphs, hash_params).where("valid").drop("valid", "reason")
 
 
 def valid_stream_settings(stream_settings: DataFrame, hash_params: DataFrame) -> DataFrame:
+    """Stream settings that pass every rule."""
     return check_stream_settings(stream_settings, hash_params).where("valid").drop("valid", "reason")

@@ -137,7 +137,7 @@ class StreamStats:
 
     @cached_property
     def estimates(self) -> DataFrame:
-        return materialize(self.estimates_of(self.freqs), "estimates")
+        return self.estimates_of(self.freqs)
 
     @cached_property
     def cs_estimates(self) -> DataFrame:
@@ -229,52 +229,64 @@ class StreamTables:
 
 
 def items_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Every in-range item occurrence of every valid stream setting."""
     return StreamTables(spark, folder).stats().in_range.select(SETTING, "seq", "batch_time", "pos", "item")
 
 
 def stream_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, valid items and in-range items per valid stream setting."""
     return StreamTables(spark, folder).stats().lengths
 
 
 def item_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact frequency of every distinct in-range item per valid setting."""
     return StreamTables(spark, folder).stats().freqs
 
 
 def distinct_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct in-range items per valid setting."""
     return StreamTables(spark, folder).stats().distinct
 
 
 def exact_second_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact F2, raw and normalised by in_range squared, per valid setting."""
     return StreamTables(spark, folder).stats().f2
 
 
 def kth_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The top_k-th largest exact frequency per valid setting."""
     return StreamTables(spark, folder).stats().kth
 
 
 def heavy_hitter_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose exact frequency reaches the k-th largest, ties included."""
     return StreamTables(spark, folder).stats().hitters
 
 
 def top_items_with_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The top_k items per setting with their true frequency and both sketch estimates."""
     return StreamTables(spark, folder).stats().top()
 
 
 def frequencies_once_per_sent_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact in-range frequencies counting each sent line once despite redelivery."""
     tables = StreamTables(spark, folder)
     once = dedupe_stream_lines(tables.lines).drop("deliveries")
     return tables.stats(once).freqs
 
 
 def typed_stream_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid token of every stream line as a 64-bit item with its position."""
     return parse_items(read_table(spark, folder, "stream_lines"))
 
 
 def quarantined_stream_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invalid token of every stream line, verbatim, with its position."""
     return invalid_stream_tokens(read_table(spark, folder, "stream_lines"))
 
 
 def sent_lines_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest delivery of every sent line with its number of deliveries."""
     return dedupe_stream_lines(read_table(spark, folder, "stream_lines"))
 
 
@@ -296,54 +308,66 @@ def stream_line_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_item_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Item frequencies per stream and one-second batch, the unit of the running state."""
     items = parse_items(read_table(spark, folder, "stream_lines"))
     return items.groupBy("stream_id", "batch_time", "item").agg(F.count("*").alias("freq"))
 
 
 def sketch_coordinate_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket and sign of every distinct in-range item in every sketch row."""
     return StreamTables(spark, folder).stats().coords.select(SETTING, "item", "j", "bucket", "sign")
 
 
 def count_sketch_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed Count Sketch cells of every valid setting."""
     return StreamTables(spark, folder).stats().signed
 
 
 def count_min_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Count-Min cells of every valid setting."""
     return StreamTables(spark, folder).stats().unsigned
 
 
 def count_sketch_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Count Sketch estimate (median over rows) of every distinct in-range item."""
     return StreamTables(spark, folder).stats().cs_estimates
 
 
 def count_min_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Count-Min estimate (minimum over rows) of every distinct in-range item."""
     return StreamTables(spark, folder).stats().cm_estimates
 
 
 def second_moment_from_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of squared Count Sketch estimates over in_range squared."""
     s = StreamTables(spark, folder).stats()
     return sketch.f2_from_estimates(s.cs_estimates, s.lengths)
 
 
 def second_moment_from_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of squared Count-Min counters over all rows and buckets."""
     s = StreamTables(spark, folder).stats()
     return sketch.f2_from_cells(s.unsigned, s.settings)
 
 
 def second_moment_row_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Median over sketch rows of the sum of squared signed counters."""
     s = StreamTables(spark, folder).stats()
     return sketch.f2_row_median(s.signed, s.rows)
 
 
 def heavy_hitter_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean relative error of both sketches over each setting's heavy hitters."""
     return StreamTables(spark, folder).stats().errors()
 
 
 def admitted_batch_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches each valid setting admits before its stop threshold, with the lines before them."""
     return StreamTables(spark, folder).admitted()
 
 
 def admitted_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One statistics row per valid setting over its admitted batches."""
     return StreamTables(spark, folder).admitted_stats().report()
 
 

@@ -135,6 +135,7 @@ def color_run_estimates(canon: DataFrame, settings: DataFrame, hash_params: Data
 
 
 def median_per_setting(run_estimates: DataFrame) -> DataFrame:
+    """Median of the run estimates of each setting (middle pair averaged)."""
     return run_estimates.groupBy(SETTING, "graph_id").agg(small_group_median(F.col("estimate")).alias("median"))
 
 
@@ -148,6 +149,7 @@ REPORT_COLUMNS = ["setting_id", "graph_id", "name", "edges", "colors", "repetiti
 
 
 def assemble_report(settings: DataFrame, graphs: DataFrame, edge_rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join settings, graph names, edge rows and triangle figures into report rows."""
     names = graphs.select("graph_id", "name")
     return (settings.join(names, "graph_id", "left").join(edge_rows, "graph_id", "left")
             .join(figures, SETTING, "left")
@@ -156,6 +158,7 @@ def assemble_report(settings: DataFrame, graphs: DataFrame, edge_rows: DataFrame
 
 
 def report_rows(inputs: GraphInputs, settings: DataFrame, canon: DataFrame) -> DataFrame:
+    """Report rows of ``settings`` over the given canonical edges."""
     figures = setting_triangles(canon, settings, inputs.hash_params)
     return assemble_report(settings, inputs.graphs, inputs.edge_rows(), figures)
 
@@ -167,6 +170,7 @@ def triangle_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_of_color_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Median of the R colour-run estimates of every valid 'color' setting."""
     inputs = GraphInputs(spark, folder)
     settings = inputs.valid_settings().where(F.col("method") == "color")
     runs = color_run_estimates(inputs.canonical(), settings, inputs.hash_params)
@@ -216,6 +220,7 @@ def run_triangle_count_job(inputs: GraphInputs, results_path: str, quarantine_pa
 
 
 def triangle_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every uploaded text graph's valid settings into a fresh results table."""
     run = new_run_folder(spark, "triangle_count_job")
     return run_triangle_count_job(GraphInputs(spark, folder), f"{run}/results", f"{run}/quarantine")
 
@@ -246,5 +251,6 @@ def run_triangle_estimate_job(inputs: GraphInputs, results_path: str) -> DataFra
 
 
 def triangle_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run both estimators for every 'independent' setting into a fresh results table."""
     run = new_run_folder(spark, "triangle_estimate_job")
     return run_triangle_estimate_job(GraphInputs(spark, folder), f"{run}/results")

@@ -26,59 +26,70 @@ def _settings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def landed_stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every stream row unchanged through the streaming file sink."""
     run = new_run_folder(spark, "landing")
     jobs.land_stream(_stream(spark, folder), f"{run}/landing", f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/landing").select("seq", "stream_id", "batch_time", "sent_at", "line")
 
 
 def streamed_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every batch, from a per-epoch ledger."""
     return jobs.record_batch_sizes(spark, _stream(spark, folder), new_run_folder(spark, "batch_sizes"))
 
 
 def streamed_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches admitted per setting, decided from the streaming ledger."""
     settings, _ = _settings(spark, folder)
     return jobs.take_until(spark, _stream(spark, folder), settings, new_run_folder(spark, "take_until"))
 
 
 def streamed_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative lengths per setting kept in streaming state."""
     settings, _ = _settings(spark, folder)
     return jobs.running_lengths(spark, _stream(spark, folder), settings, new_run_folder(spark, "running_lengths"))
 
 
 def streamed_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative exact histogram per setting kept in streaming state."""
     settings, _ = _settings(spark, folder)
     return jobs.running_frequencies(spark, _stream(spark, folder), settings,
                                     new_run_folder(spark, "running_frequencies"))
 
 
 def streamed_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative signed and unsigned sketches kept in bounded streaming state."""
     settings, hash_params = _settings(spark, folder)
     return jobs.running_sketch(spark, _stream(spark, folder), settings, hash_params,
                                new_run_folder(spark, "running_sketch"))
 
 
 def upserted_frequency_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-stream item table kept current by merging each micro-batch."""
     run = new_run_folder(spark, "frequency_table")
     return jobs.upsert_frequency_table(spark, _stream(spark, folder), f"{run}/table", run)
 
 
 def streamed_item_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch line, item and invalid-token counts of a streaming ingest."""
     return jobs.ingest_items(spark, _stream(spark, folder), new_run_folder(spark, "item_ingest"))
 
 
 def merged_batch_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch sketches merged cell by cell into one stored sketch per setting."""
     settings, hash_params = _settings(spark, folder)
     return jobs.merge_batch_sketches(spark, _stream(spark, folder), settings, hash_params,
                                      new_run_folder(spark, "sketch_merge"))
 
 
 def streamed_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole thresholded sketch run; its final report."""
     settings, hash_params = _settings(spark, folder)
     return jobs.stream_sketch_run(spark, _stream(spark, folder), settings, hash_params,
                                   new_run_folder(spark, "stream_sketch_job"))
 
 
 def streamed_count_min_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-stream Count-Min run; its final report."""
     settings, hash_params = _settings(spark, folder)
     return jobs.stream_count_min_run(spark, _stream(spark, folder), settings, hash_params,
                                      new_run_folder(spark, "stream_count_min_job"))

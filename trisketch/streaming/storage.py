@@ -20,16 +20,19 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the session."""
     fs, p = _path(spark, path)
     return fs.exists(p)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file."""
     fs, p = _path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it does not exist)."""
     fs, p = _path(spark, path)
     if not fs.exists(p):
         return []

@@ -29,6 +29,7 @@ STREAM_LINE_SCHEMA = "seq BIGINT, stream_id INT, batch_time TIMESTAMP, sent_at T
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

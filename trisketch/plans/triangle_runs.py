@@ -232,6 +232,7 @@ ESTIMATE_COLUMNS = ["setting_id", "graph_id", "edges", "colors", "repetitions",
 def run_triangle_estimate_job(inputs: GraphInputs, results_path: str) -> DataFrame:
     """Independent-colour median and random-partition estimate for every 'independent' setting."""
     settings = inputs.valid_settings().where(F.col("method") == "independent")
+    edge_rows = pin_small(inputs.edge_rows())
     # The partition estimate of each setting runs as a companion setting under key -id - 1.
     as_partition = (settings.withColumn("method", F.lit("partition"))
                     .withColumn(SETTING, -F.col(SETTING) - 1))
@@ -240,7 +241,7 @@ def run_triangle_estimate_job(inputs: GraphInputs, results_path: str) -> DataFra
     color = medians.where(F.col(SETTING) >= 0).select(SETTING, F.col("median").alias("color_estimate"))
     part = medians.where(F.col(SETTING) < 0).select(
         (-F.col(SETTING) - 1).alias(SETTING), F.col("median").cast("long").alias("partition_estimate"))
-    rows = (settings.join(inputs.edge_rows(), "graph_id", "left")
+    rows = (settings.join(edge_rows, "graph_id", "left")
             .join(color, SETTING, "left").join(part, SETTING, "left")
             .select(SETTING, "graph_id", F.coalesce("edges", F.lit(0).cast("long")).alias("edges"), "colors",
                     "repetitions", F.coalesce("color_estimate", F.lit(0.0)).alias("color_estimate"),

@@ -70,7 +70,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_run_folder(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def pin_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

@@ -308,11 +308,14 @@ class StoredStreamStats(StreamStats):
 
 def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFrame, hash_params: DataFrame,
                       folder: str, use_threshold: bool, budget: int | None = None,
-                      quarantine: bool = False) -> tuple[EpochStore, bool]:
+                      quarantine: bool = False, processing_time: str | None = None,
+                      stop: threading.Event | None = None) -> tuple[EpochStore, bool]:
     """Write per-batch histograms, item counts and the batch ledger of every epoch.
 
     With ``use_threshold`` the run stops once every setting's stop_after is reached.
-    Returns the store and whether the run finished (False if ``budget`` interrupted it).
+    A live source runs with ``processing_time`` (for example "1 second") until then,
+    or until the caller sets ``stop``. Returns the store and whether the run finished
+    (False if ``budget`` interrupted it).
     Per epoch the histograms and counts are written first and the ledger and commit
     marker last; a rerun of the epoch overwrites all of them.
     """
@@ -321,6 +324,8 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
     store = EpochStore(spark, folder)
     spend = EpochBudget(budget)
     watch = ThresholdWatch(spark, folder, settings)
+    if stop is not None:
+        watch.stop = stop
     pairing = settings.select(SETTING, "stream_id", "lo", "hi")
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -343,7 +348,8 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
         if use_threshold:
             watch.check()
 
-    finished = run_foreach_batch(stream, handle, f"{folder}/_checkpoint", stop=watch.stop)
+    finished = run_foreach_batch(stream, handle, f"{folder}/_checkpoint", stop=watch.stop,
+                                 processing_time=processing_time)
     return store, finished
 
 
@@ -370,13 +376,14 @@ def _write_results(df: DataFrame, path: str) -> None:
 
 
 def stream_sketch_run(spark: SparkSession, stream: DataFrame, settings: DataFrame, hash_params: DataFrame,
-                      folder: str, budget: int | None = None) -> DataFrame | None:
+                      folder: str, budget: int | None = None, processing_time: str | None = None,
+                      stop: threading.Event | None = None) -> DataFrame | None:
     """Whole thresholded sketch run; writes ``report`` and ``top`` tables and returns the report.
 
     Returns None when ``budget`` interrupted the run before the source was drained.
     """
     store, finished = record_histograms(spark, stream, settings, hash_params, folder, use_threshold=True,
-                                        budget=budget)
+                                        budget=budget, processing_time=processing_time, stop=stop)
     if not finished:
         return None
     stats = stored_stats(store, settings, hash_params, use_threshold=True)

@@ -6,12 +6,15 @@ the streaming job and returns the job's final result.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trisketch.plans.settings import valid_stream_settings
 from trisketch.session import new_run_folder, pin_small
 from trisketch.streaming import jobs
-from trisketch.streaming.sources import open_line_stream
+from trisketch.streaming.sources import open_line_stream, open_socket_stream
 from trisketch.tables import read_table, table_path
 
 
@@ -93,3 +96,18 @@ def streamed_count_min_report(spark: SparkSession, folder: str) -> DataFrame:
     settings, hash_params = _settings(spark, folder)
     return jobs.stream_count_min_run(spark, _stream(spark, folder), settings, hash_params,
                                      new_run_folder(spark, "stream_count_min_job"))
+
+
+def socket_sketch_run(spark: SparkSession, folder: str, host: str, port: int, stream_id: int,
+                      stop: threading.Event | None = None, processing_time: str = "1 second") -> DataFrame:
+    """The thresholded sketch run over a live text socket, one micro-batch per ``processing_time``.
+
+    Uses the valid settings of ``stream_id`` from ``folder``; runs until every one of
+    them has reached its stop threshold or ``stop`` is set, then reports. A socket
+    cannot replay, so a restart after a failure starts from new lines.
+    """
+    settings, hash_params = _settings(spark, folder)
+    mine = pin_small(settings.where(F.col("stream_id") == stream_id))
+    stream = open_socket_stream(spark, host, port, stream_id)
+    return jobs.stream_sketch_run(spark, stream, mine, hash_params, new_run_folder(spark, "socket_sketch_job"),
+                                  processing_time=processing_time, stop=stop)

@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.functions.partitioning import at_least_cores
 from trisketch.functions.joins import MAX_BROADCAST_ROWS, broadcast_bounded, join_small
 from trisketch.functions.stats import exclusive_running_sum
 from trisketch.operators import frequency, sketch
@@ -207,7 +208,7 @@ class StreamTables:
     """The stream tables of a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = read_table(spark, folder, "stream_lines")
+        self.lines = at_least_cores(read_table(spark, folder, "stream_lines"))
         self.hash_params = read_table(spark, folder, "hash_params")
         self.stream_settings = read_table(spark, folder, "stream_settings")
         self._valid = None

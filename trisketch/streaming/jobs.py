@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import affine_hash, sign_hash
 from trisketch.functions.joins import MAX_BROADCAST_ROWS
 from trisketch.functions.parsing import strict_long
+from trisketch.functions.partitioning import at_least_cores
 from trisketch.operators import frequency, sketch
 from trisketch.plans.stream_queries import StreamStats, admitted_batches, batch_sizes, cutoffs_of
 from trisketch.sources.item_text import invalid_stream_tokens, parse_items, tokens
@@ -206,7 +207,7 @@ def upsert_frequency_table(spark: SparkSession, stream: DataFrame, table: str, f
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spend.spend()
-        delta = parse_items(batch).groupBy("stream_id", "item").agg(
+        delta = parse_items(at_least_cores(batch)).groupBy("stream_id", "item").agg(
             F.count("*").alias("freq"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
         merged = (stored.before(epoch).unionByName(delta).groupBy("stream_id", "item")
                   .agg(F.sum("freq").alias("freq"), F.min("first_batch").alias("first_batch"),
@@ -245,7 +246,7 @@ def merge_batch_sketches(spark: SparkSession, stream: DataFrame, settings: DataF
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spend.spend()
-        cells = _batch_cells(batch, settings, hash_params)
+        cells = _batch_cells(at_least_cores(batch), settings, hash_params)
         store.write("batch_cells", cells, epoch)
         mine = store.spark.read.parquet(f"{store.path('batch_cells')}/epoch={epoch}")
         merged = (stored.before(epoch).unionByName(mine.select(SETTING, "kind", "j", "bucket", "counter"))
@@ -269,7 +270,7 @@ def ingest_items(spark: SparkSession, stream: DataFrame, folder: str, budget: in
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spend.spend()
-        batch = batch.persist()
+        batch = at_least_cores(batch).persist()
         store.write("items", parse_items(batch), epoch)
         store.write("quarantine", invalid_stream_tokens(batch), epoch)
         values = _item_values(F.col("line"))
@@ -330,8 +331,8 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spend.spend()
-        batch = batch.persist()
-        paired = frequency.setting_items(parse_items(batch), pairing)
+        batch = at_least_cores(batch).persist()
+        paired = frequency.setting_items(parse_items(batch), pairing).persist()
         hist = frequency.filter_range(paired).groupBy(SETTING, "batch_time", "item").agg(F.count("*").alias("freq"))
         store.write("histograms", hist, epoch)
         counts = paired.groupBy(SETTING, "batch_time").agg(
@@ -344,6 +345,7 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
         if use_threshold:
             watch.add(epoch, store.read_epoch("ledger", epoch))
         store.commit(epoch)
+        paired.unpersist()
         batch.unpersist()
         if use_threshold:
             watch.check()

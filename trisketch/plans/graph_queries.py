@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.functions.partitioning import at_least_cores
 from trisketch.operators import coloring, graph, triangles
 from trisketch.plans.params import COLORS, FAMILY, HASH_ROW, RUNS, SEED, family_rows, with_runs
 from trisketch.sources.edge_text import invalid_edge_lines, read_edges
@@ -166,12 +167,12 @@ def partition_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed (u, v) of every valid uploaded edge line; a line stored twice gives two rows."""
-    return read_edges(read_table(spark, folder, "edge_lines"))
+    return read_edges(at_least_cores(read_table(spark, folder, "edge_lines")))
 
 
 def quarantined_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid uploaded edge lines, once per file and line number, with the reason."""
-    return invalid_edge_lines(read_table(spark, folder, "edge_lines"))
+    return invalid_edge_lines(at_least_cores(read_table(spark, folder, "edge_lines")))
 
 
 def degree_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import affine_hash, seeded_uniform
 from trisketch.functions.joins import join_small
+from trisketch.functions.partitioning import at_least_cores
 from trisketch.functions.stats import small_group_median
 from trisketch.operators import coloring, graph, triangles
 from trisketch.plans.settings import valid_graph_settings
@@ -29,7 +30,7 @@ class GraphInputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.edges = read_table(spark, folder, "edges")
-        self.edge_lines = read_table(spark, folder, "edge_lines")
+        self.edge_lines = at_least_cores(read_table(spark, folder, "edge_lines"))
         self.graphs = read_table(spark, folder, "graphs")
         self.hash_params = read_table(spark, folder, "hash_params")
         self.graph_settings = read_table(spark, folder, "graph_settings")

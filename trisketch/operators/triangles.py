@@ -91,7 +91,9 @@ def triangles_in_triple_groups(replicated: DataFrame, colors, a, b, by=GRAPH,
     """
     by = list(by)
     groups = by + ["triple"]
-    edges = replicated.select(*groups, "u", "v").distinct()
+    # For one edge, different i give different sorted triples ({h(u), h(v), i} changes with i),
+    # so replicated canonical edges are already unique per group and need no distinct.
+    edges = replicated.select(*groups, "u", "v")
     closing = closing_vertices(edges, groups, hot_floor)
     cu = affine_hash(F.col("src"), a, b, colors)
     cv = affine_hash(F.col("dst"), a, b, colors)

@@ -54,3 +54,44 @@ def test_dedupe_keeps_earliest_delivery(spark):
     df = spark.createDataFrame(rows, "seq BIGINT, stream_id INT, batch_time TIMESTAMP, sent_at TIMESTAMP, line STRING")
     got = {(r.stream_id, r.seq): (r.batch_time, r.deliveries) for r in dedupe_stream_lines(df).collect()}
     assert got == {(1, 1): (t0, 3), (1, 2): (t0, 1), (2, 1): (t0, 1)}
+
+
+def test_edge_text_files_round_trip(spark, scratch_dir):
+    import os
+
+    from trisketch.operators import graph, triangles
+    from trisketch.sources.edge_text import read_edge_text
+
+    # Made-up edge-list uploads: a diamond with a repeat, a reversed edge, junk and blank lines.
+    os.makedirs(f"{scratch_dir}/upload")
+    with open(f"{scratch_dir}/upload/a.txt", "w") as f:
+        f.write("1,2\n2,3\n\n# header\n3,4\n")
+    with open(f"{scratch_dir}/upload/b.txt", "w") as f:
+        f.write("4,1\n 1 , 3\r\n2,1\n1,2,3\n")
+    lines = read_edge_text(spark, f"{scratch_dir}/upload", graph_id=7)
+    classified = classify_edge_lines(lines.withColumn("line_no", lines["line"].isNull().cast("long")))
+    counts = {r.status: r["count"] for r in classified.groupBy("status").count().collect()}
+    assert counts == {"valid": 6, "blank": 1, "invalid": 2}
+    assert {r.file_name.rsplit("/", 1)[-1] for r in lines.select("file_name").distinct().collect()} == {"a.txt", "b.txt"}
+    edges = classified.where("status = 'valid'").select("graph_id", "u", "v")
+    assert triangles.triangle_count(graph.canonical_edges(edges)).first().triangles == 2
+
+
+def test_text_item_stream_lands_every_line(spark, scratch_dir):
+    import os
+
+    from trisketch.sources.item_text import parse_items
+    from trisketch.streaming.jobs import land_stream
+    from trisketch.streaming.sources import open_text_stream
+
+    # Made-up item lines in two text files.
+    os.makedirs(f"{scratch_dir}/items")
+    with open(f"{scratch_dir}/items/1.txt", "w") as f:
+        f.write("7\n 7 12\nx\n")
+    with open(f"{scratch_dir}/items/2.txt", "w") as f:
+        f.write("-3\n\n")
+    stream = open_text_stream(spark, f"{scratch_dir}/items", stream_id=5)
+    land_stream(stream, f"{scratch_dir}/landing", f"{scratch_dir}/ck")
+    landed = spark.read.parquet(f"{scratch_dir}/landing")
+    assert landed.count() == 5
+    assert sorted(r.item for r in parse_items(landed).collect()) == [-3, 7, 7, 12]

@@ -37,3 +37,19 @@ def open_socket_stream(spark: SparkSession, host: str, port: int, stream_id: int
     return raw.select(F.lit(None).cast("long").alias("seq"), F.lit(stream_id).cast("int").alias("stream_id"),
                       F.date_trunc("second", F.current_timestamp()).alias("batch_time"),
                       F.lit(None).cast("timestamp").alias("sent_at"), F.col("value").alias("line"))
+
+
+def open_text_stream(spark: SparkSession, path: str, stream_id: int,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream plain text files of item lines from a folder, as new files arrive.
+
+    Each line becomes a row of the item stream; its micro-batch time is the second
+    the batch is read, and ``seq`` is NULL (text files carry no sender numbering).
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.load(path)
+    return raw.select(F.lit(None).cast("long").alias("seq"), F.lit(stream_id).cast("int").alias("stream_id"),
+                      F.date_trunc("second", F.current_timestamp()).alias("batch_time"),
+                      F.lit(None).cast("timestamp").alias("sent_at"), F.col("value").alias("line"))

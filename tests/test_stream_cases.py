@@ -81,3 +81,18 @@ def test_empty_range_gives_zeros_and_nulls(spark):
     assert report.avg_error is None and report.f2_normalised is None and report.f2_estimate_normalised is None
     assert st.kth.first().kth is None
     assert st.top().count() == 0
+
+
+def test_single_kind_operators_agree_with_combined(stats):
+    from trisketch.operators import sketch
+
+    coords = stats.coords
+    bound = stats.cells_bound
+    signed = sorted(tuple(r) for r in sketch.count_sketch(coords).collect())
+    unsigned = sorted(tuple(r) for r in sketch.count_min(coords).collect())
+    assert signed == sorted(tuple(r) for r in stats.signed.collect())
+    assert unsigned == sorted(tuple(r) for r in stats.unsigned.collect())
+    cs = {r.item: r.estimate for r in sketch.count_sketch_estimate(coords, sketch.count_sketch(coords), bound).collect()}
+    cm = {r.item: r.estimate for r in sketch.count_min_estimate(coords, sketch.count_min(coords), bound).collect()}
+    both = {r.item: (r.cs_estimate, r.cm_estimate) for r in stats.estimates.collect()}
+    assert {i: (cs[i], cm[i]) for i in cs} == both

@@ -36,7 +36,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     coded = split.flatten().dictionary_encode()
     kinds = coded.dictionary.to_pylist()
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in kinds), np.uint64, len(kinds))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits; leading zeros are allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits; leading zeros are allowed. \z, unlike $, does not match before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def looks_integer(text: Column) -> Column:

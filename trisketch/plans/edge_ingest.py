@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.results import replace_partitions
 from trisketch.session import new_run_folder
 from trisketch.sources.edge_text import LINE_KEYS, classify_edge_lines
 from trisketch.tables import read_table
@@ -18,11 +19,6 @@ from trisketch.tables import read_table
 ACCOUNT_COLUMNS = ["graph_id", "file_name", "lines", "blank", "valid", "invalid"]
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(path))
-
-
 def ingest_edge_files(edge_lines: DataFrame, output: str) -> DataFrame:
     """Write ``edges``, ``quarantine`` and ``accounts`` below ``output``; return the accounts of these files.
 
@@ -38,13 +34,11 @@ def ingest_edge_files(edge_lines: DataFrame, output: str) -> DataFrame:
         F.count_if(F.col("status") == "blank").alias("blank"),
         F.count_if(F.col("status") == "valid").alias("valid"),
         F.count_if(F.col("status") == "invalid").alias("invalid"))
-    _write_by_file(edges, f"{output}/edges")
-    _write_by_file(quarantine, f"{output}/quarantine")
-    _write_by_file(accounts, f"{output}/accounts")
     files = edge_lines.select("file_name").distinct()
-    spark = edge_lines.sparkSession
-    return (spark.read.parquet(f"{output}/accounts").join(files, "file_name", "left_semi")
-            .select(*ACCOUNT_COLUMNS))
+    replace_partitions(edges, f"{output}/edges", "file_name", files)
+    replace_partitions(quarantine, f"{output}/quarantine", "file_name", files)
+    stored = replace_partitions(accounts, f"{output}/accounts", "file_name", files)
+    return stored.join(files, "file_name", "left_semi").select(*ACCOUNT_COLUMNS)
 
 
 def edge_file_accounting(spark: SparkSession, folder: str) -> DataFrame:

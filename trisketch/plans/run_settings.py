@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trisketch.plans.settings import validate_settings
 from trisketch.plans.stream_queries import StreamTables
 from trisketch.plans.triangle_runs import REPORT_COLUMNS, GraphInputs, report_rows
+from trisketch.results import replace_partitions
 from trisketch.session import new_run_folder
 from trisketch.tables import read_table
 
@@ -23,17 +24,15 @@ def run_all(spark: SparkSession, folder: str, results: str) -> DataFrame:
 
     Triangle reports go to ``results/triangle_report`` and stream reports to
     ``results/frequency_report``, both partitioned by setting and overwritten per
-    setting, so a rerun replaces rather than appends. Rejected settings write nothing
-    and do not stop the others.
+    setting, so a rerun replaces rather than appends. Rejected settings write nothing,
+    lose what an earlier run stored for them, and do not stop the others.
     """
     verdicts = setting_verdicts(spark, folder)
     graphs = GraphInputs(spark, folder)
     g_rows = report_rows(graphs, graphs.valid_settings(), graphs.canonical()).select(*REPORT_COLUMNS)
-    (g_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("setting_id").parquet(f"{results}/triangle_report"))
+    replace_partitions(g_rows, f"{results}/triangle_report", "setting_id", verdicts.where("kind = 'graph'"))
     s_rows = StreamTables(spark, folder).admitted_stats().report()
-    (s_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("setting_id").parquet(f"{results}/frequency_report"))
+    replace_partitions(s_rows, f"{results}/frequency_report", "setting_id", verdicts.where("kind = 'stream'"))
     return verdicts.select("kind", "setting_id",
                            F.when(F.col("valid"), F.lit("done")).otherwise(F.lit("rejected")).alias("status"))
 

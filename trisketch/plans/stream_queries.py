@@ -84,9 +84,17 @@ class StreamStats:
     def in_range(self) -> DataFrame:
         return frequency.filter_range(self.paired)
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """Each stream's items counted once for all its settings; by batch where settings stop at different ones."""
+        keys = ["stream_id", "item"] if self.cutoffs is None else ["stream_id", "batch_time", "item"]
+        once = materialize(self.items.groupBy(*keys).agg(F.count("*").alias("freq")), "stream_histogram")
+        return self._cut(frequency.setting_items(once, self.settings, self.n_settings))
+
     @cached_property
     def freqs(self) -> DataFrame:
-        return materialize(frequency.item_frequencies(self.in_range), "item_frequencies")
+        return materialize(frequency.filter_range(self.counted).groupBy(SETTING, "item").agg(F.sum("freq").alias("freq")),
+                           "item_frequencies")
 
     @cached_property
     def lengths(self) -> DataFrame:
@@ -94,9 +102,8 @@ class StreamStats:
         per_setting = self._cut(join_small(sizes, self.settings.select(SETTING, "stream_id"), "stream_id",
                                            rows=self.n_settings))
         lines = per_setting.groupBy(SETTING).agg(F.sum("lines").alias("lines"))
-        counts = self.paired.groupBy(SETTING).agg(
-            F.count("*").alias("items"),
-            F.count_if(F.col("item").between(F.col("lo"), F.col("hi"))).alias("in_range"))
+        inside = F.when(F.col("item").between(F.col("lo"), F.col("hi")), F.col("freq"))
+        counts = self.counted.groupBy(SETTING).agg(F.sum("freq").alias("items"), F.sum(inside).alias("in_range"))
         zero = F.lit(0).cast("long")
         return pin_small(self.settings.select(SETTING).join(lines, SETTING, "left").join(counts, SETTING, "left")
                          .select(SETTING, F.coalesce("lines", zero).alias("lines"),
@@ -109,12 +116,16 @@ class StreamStats:
 
     def coordinates_of(self, items: DataFrame) -> DataFrame:
         """Bucket and sign of ``items`` (setting_id, item, freq) in every row of their setting."""
-        return sketch.sketch_coordinates(items, self.rows, 16 * self.n_settings)
+        return sketch.sketch_coordinates(items, self.rows, self.rows_bound)
 
     @cached_property
     def coords(self) -> DataFrame:
         return self.coordinates_of(self.freqs)
 
+    @cached_property
+    def rows_bound(self) -> int:
+        return int(self.settings.agg(F.sum(F.col("depth").cast("long"))).first()[0] or 0)
+
     @cached_property
     def cells_bound(self) -> int:
         return sketch.cell_bound(self.settings)
@@ -122,7 +133,7 @@ class StreamStats:
     @cached_property
     def cells(self) -> DataFrame:
         """Both sketches, one row per cell with ``signed`` and ``unsigned`` counters."""
-        return pin_small(sketch.both_sketches(self.coords), self.cells_bound + 1)
+        return materialize(sketch.both_sketches(self.coords), "sketch_cells")
 
     @cached_property
     def signed(self) -> DataFrame:

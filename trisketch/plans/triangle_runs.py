@@ -8,7 +8,7 @@ few values), so every run of every setting is counted in one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import affine_hash, seeded_uniform
@@ -17,6 +17,7 @@ from trisketch.functions.partitioning import at_least_cores
 from trisketch.functions.stats import small_group_median
 from trisketch.operators import coloring, graph, triangles
 from trisketch.plans.settings import valid_graph_settings
+from trisketch.results import replace_partitions
 from trisketch.session import new_run_folder, pin_small
 from trisketch.sources.edge_text import LINE_KEYS, classify_edge_lines, invalid_edge_lines
 from trisketch.tables import read_table
@@ -195,29 +196,22 @@ def estimator_accuracy(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(exact_col > 0, F.abs(est - exact_col) / exact_col).alias("rel_error"))
 
 
-def write_replacing(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def run_triangle_count_job(inputs: GraphInputs, results_path: str, quarantine_path: str) -> DataFrame:
     """Exact or colour-median counts of uploaded text graphs, stored by setting."""
     text_graphs = inputs.graphs.where(F.col("form") == "text").select("graph_id")
     settings = (inputs.valid_settings().where(F.col("method").isin("color", "exact"))
                 .join(text_graphs, "graph_id", "left_semi"))
     graph_ids = settings.select("graph_id").distinct()
-    lines = inputs.edge_lines.join(F.broadcast(graph_ids), "graph_id", "left_semi")
+    lines = join_small(inputs.edge_lines, graph_ids, "graph_id", "left_semi")
     bad = invalid_edge_lines(lines)
-    write_replacing(bad, quarantine_path, ["graph_id"])
+    replace_partitions(bad, quarantine_path, "graph_id", graph_ids)
     valid = (classify_edge_lines(lines).where(F.col("status") == "valid")
              .select(*LINE_KEYS, "u", "v").dropDuplicates(LINE_KEYS))
     edge_rows = valid.groupBy("graph_id").agg(F.count("*").alias("edges"))
     figures = setting_triangles(graph.canonical_edges(valid), settings, inputs.hash_params)
     rows = assemble_report(settings, inputs.graphs, edge_rows, figures)
-    write_replacing(rows.select(*REPORT_COLUMNS), results_path, [SETTING])
-    ids = settings.select(SETTING)
-    return inputs.spark.read.parquet(results_path).join(ids, SETTING, "left_semi").select(*REPORT_COLUMNS)
+    stored = replace_partitions(rows.select(*REPORT_COLUMNS), results_path, SETTING)
+    return stored.join(settings.select(SETTING), SETTING, "left_semi").select(*REPORT_COLUMNS)
 
 
 def triangle_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,22 +228,22 @@ def run_triangle_estimate_job(inputs: GraphInputs, results_path: str) -> DataFra
     """Independent-colour median and random-partition estimate for every 'independent' setting."""
     settings = inputs.valid_settings().where(F.col("method") == "independent")
     edge_rows = pin_small(inputs.edge_rows())
-    # The partition estimate of each setting runs as a companion setting under key -id - 1.
-    as_partition = (settings.withColumn("method", F.lit("partition"))
-                    .withColumn(SETTING, -F.col(SETTING) - 1))
-    runs = run_estimates(inputs.canonical(), settings.unionByName(as_partition), inputs.hash_params)
-    medians = median_per_setting(runs)
-    color = medians.where(F.col(SETTING) >= 0).select(SETTING, F.col("median").alias("color_estimate"))
-    part = medians.where(F.col(SETTING) < 0).select(
-        (-F.col(SETTING) - 1).alias(SETTING), F.col("median").cast("long").alias("partition_estimate"))
+    # Both methods run in one count under keys of their own: 2n and 2n + 1 for the n-th setting.
+    numbered = pin_small(settings.withColumn("n", F.row_number().over(Window.orderBy(SETTING)).cast("long")))
+    keyed = [numbered.withColumns({SETTING: 2 * F.col("n") + extra, "method": F.lit(method)}).drop("n")
+             for extra, method in enumerate(("independent", "partition"))]
+    medians = median_per_setting(run_estimates(inputs.canonical(), keyed[0].unionByName(keyed[1]), inputs.hash_params))
+    found = medians.select(F.expr(f"{SETTING} div 2").alias("n"), (F.col(SETTING) % 2).alias("extra"), "median").join(
+        numbered.select("n", SETTING), "n")
+    color = found.where("extra = 0").select(SETTING, F.col("median").alias("color_estimate"))
+    part = found.where("extra = 1").select(SETTING, F.col("median").cast("long").alias("partition_estimate"))
     rows = (settings.join(edge_rows, "graph_id", "left")
             .join(color, SETTING, "left").join(part, SETTING, "left")
             .select(SETTING, "graph_id", F.coalesce("edges", F.lit(0).cast("long")).alias("edges"), "colors",
                     "repetitions", F.coalesce("color_estimate", F.lit(0.0)).alias("color_estimate"),
                     F.coalesce("partition_estimate", F.lit(0).cast("long")).alias("partition_estimate")))
-    write_replacing(rows, results_path, [SETTING])
-    ids = settings.select(SETTING)
-    return inputs.spark.read.parquet(results_path).join(ids, SETTING, "left_semi").select(*ESTIMATE_COLUMNS)
+    stored = replace_partitions(rows, results_path, SETTING)
+    return stored.join(settings.select(SETTING), SETTING, "left_semi").select(*ESTIMATE_COLUMNS)
 
 
 def triangle_estimate_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import affine_hash, sign_hash
-from trisketch.functions.joins import MAX_BROADCAST_ROWS
+from trisketch.functions.joins import broadcast_bounded
 from trisketch.functions.parsing import strict_long
 from trisketch.functions.partitioning import at_least_cores
 from trisketch.operators import frequency, sketch
 from trisketch.plans.stream_queries import StreamStats, admitted_batches, batch_sizes, cutoffs_of
 from trisketch.sources.item_text import invalid_stream_tokens, parse_items, tokens
+from trisketch.results import replace_partitions
 from trisketch.streaming.runner import EpochBudget, run_foreach_batch
 from trisketch.session import materialize, pin_small
 from trisketch.streaming.storage import EpochStore, VersionedTable, guard_parameters
@@ -33,10 +34,8 @@ COUNTS = "setting_id BIGINT, batch_time TIMESTAMP, items BIGINT, in_range BIGINT
 
 
 def _static(df: DataFrame) -> DataFrame:
-    """Broadcast a settings-sized static side of a stream-static join after a size check."""
-    if df.count() > MAX_BROADCAST_ROWS:
-        raise ValueError("settings table too large to join to a stream")
-    return F.broadcast(df)
+    """A settings-sized side of a join: broadcast if its size allows, else shuffled."""
+    return broadcast_bounded(df, df.count())
 
 
 def _latest(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -52,12 +51,16 @@ def _item_values(line):
 
 # ---------------------------------------------------------------- landing and ledgers
 
-SEEN = "stream_id INT, seen BIGINT"
+SEEN = "stream_id INT, newest TIMESTAMP, lines BIGINT, older BIGINT"
 
 
 class ThresholdWatch:
     """Lines seen per stream, merged once per epoch, and whether every setting's threshold is reached.
 
+    The newest batch of a stream may go on in the next epoch, so it counts only once a later
+    one has begun: the batch that reaches the threshold is always read whole. Sources must
+    deliver a stream's batches in order of time for that.
+
     The totals are a versioned table with one row per stream, so checking them costs
     the same at the first epoch and the millionth.
     """
@@ -68,17 +71,21 @@ class ThresholdWatch:
         self.stop = threading.Event()
 
     def add(self, epoch: int, sizes: DataFrame) -> None:
-        fresh = sizes.groupBy("stream_id").agg(F.sum("lines").alias("seen"))
-        merged = (self.totals.before(epoch).unionByName(fresh)
-                  .groupBy("stream_id").agg(F.sum("seen").alias("seen")))
+        fresh = sizes.select("stream_id", F.col("batch_time").alias("newest"), "lines", F.lit(0).cast("long").alias("older"))
+        batches = (self.totals.before(epoch).unionByName(fresh).groupBy("stream_id", "newest")
+                   .agg(F.sum("lines").alias("lines"), F.sum("older").alias("older")))
+        last = F.max_by("lines", "newest")
+        merged = batches.groupBy("stream_id").agg(
+            F.max("newest").alias("newest"), last.alias("lines"), (F.sum("older") + F.sum("lines") - last).alias("older"))
         self.totals.commit(epoch, merged)
 
     def check(self) -> None:
         pending = (self.thresholds.join(self.totals.current(), "stream_id", "left")
-                   .where(F.col("stop_after").isNull() | (F.coalesce("seen", F.lit(0)) < F.col("stop_after"))))
+                   .where(F.col("stop_after").isNull() | (F.coalesce("older", F.lit(0)) < F.col("stop_after"))))
         if pending.isEmpty():
             self.stop.set()
 
+
 def land_stream(stream: DataFrame, landing: str, checkpoint: str) -> None:
     """Write every row unchanged to parquet; the file sink's log makes it exactly once."""
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -226,7 +233,7 @@ def _batch_cells(batch: DataFrame, settings: DataFrame, hash_params: DataFrame)
     paired = frequency.filter_range(frequency.setting_items(parse_items(batch), settings))
     hist = paired.groupBy(SETTING, "batch_time", "item").agg(F.count("*").alias("freq"))
     rows = sketch.sketch_rows(settings, hash_params)
-    coords = hist.join(F.broadcast(rows), SETTING).select(
+    coords = hist.join(_static(rows), SETTING).select(
         SETTING, "batch_time", "j", affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
         sign_hash(F.col("item"), F.col("ga"), F.col("gb")).alias("sign"), "freq")
     signed = coords.groupBy(SETTING, "batch_time", "j", "bucket").agg(
@@ -360,10 +367,10 @@ def stored_stats(store: EpochStore, settings: DataFrame, hash_params: DataFrame,
     sizes = store.read("ledger", LEDGER).groupBy("stream_id", "batch_time").agg(F.sum("lines").alias("lines"))
     limits = settings if use_threshold else settings.withColumn("stop_after", F.lit(None).cast("long"))
     admitted = admitted_batches(sizes, limits)
-    cut = cutoffs_of(admitted, settings)
-    hist = store.read("histograms", HISTOGRAM).join(F.broadcast(cut), SETTING).where(F.col("batch_time") <= F.col("cutoff"))
+    cut = _static(pin_small(cutoffs_of(admitted, settings)))
+    hist = store.read("histograms", HISTOGRAM).join(cut, SETTING).where(F.col("batch_time") <= F.col("cutoff"))
     freqs = hist.groupBy(SETTING, "item").agg(F.sum("freq").alias("freq"))
-    counts = (store.read("counts", COUNTS).join(F.broadcast(cut), SETTING).where(F.col("batch_time") <= F.col("cutoff"))
+    counts = (store.read("counts", COUNTS).join(cut, SETTING).where(F.col("batch_time") <= F.col("cutoff"))
               .groupBy(SETTING).agg(F.sum("items").alias("items"), F.sum("in_range").alias("in_range")))
     lines = admitted.groupBy(SETTING).agg(F.sum("lines").alias("lines"))
     zero = F.lit(0).cast("long")
@@ -373,10 +380,6 @@ def stored_stats(store: EpochStore, settings: DataFrame, hash_params: DataFrame,
     return StoredStreamStats(settings, hash_params, freqs, lengths)
 
 
-def _write_results(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SETTING).parquet(path))
-
-
 def stream_sketch_run(spark: SparkSession, stream: DataFrame, settings: DataFrame, hash_params: DataFrame,
                       folder: str, budget: int | None = None, processing_time: str | None = None,
                       stop: threading.Event | None = None) -> DataFrame | None:
@@ -389,9 +392,8 @@ def stream_sketch_run(spark: SparkSession, stream: DataFrame, settings: DataFram
     if not finished:
         return None
     stats = stored_stats(store, settings, hash_params, use_threshold=True)
-    _write_results(stats.report(), f"{folder}/report")
-    _write_results(stats.top(), f"{folder}/top")
-    return spark.read.parquet(f"{folder}/report").select(*REPORT_COLUMNS)
+    replace_partitions(stats.top(), f"{folder}/top", SETTING)
+    return replace_partitions(stats.report(), f"{folder}/report", SETTING).select(*REPORT_COLUMNS)
 
 
 COUNT_MIN_COLUMNS = ["setting_id", "lines", "items", "in_range", "distinct_items", "f2", "f2_cells", "cm_error"]
@@ -402,5 +404,4 @@ def stream_count_min_run(spark: SparkSession, stream: DataFrame, settings: DataF
     """Whole-stream Count-Min run with token quarantine; writes and returns the report."""
     store, _ = record_histograms(spark, stream, settings, hash_params, folder, use_threshold=False, quarantine=True)
     stats = stored_stats(store, settings, hash_params, use_threshold=False)
-    _write_results(stats.count_min_report(), f"{folder}/report")
-    return spark.read.parquet(f"{folder}/report").select(*COUNT_MIN_COLUMNS)
+    return replace_partitions(stats.count_min_report(), f"{folder}/report", SETTING).select(*COUNT_MIN_COLUMNS)

@@ -186,10 +186,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
                            .mapInArrow(_confirm(words, percent), "a long, b long"), "confirmed")
 
     # Variants of one text resemble it more than each other, so the text itself has the closest neighbours.
-    both = pairs.union(pairs.select("b", "a", "alike"))
-    central = both.groupBy(F.col("a").alias("node")).agg(F.avg("alike").alias("central"))
-    best = (both.join(central, F.col("b") == F.col("node")).groupBy("a")
-            .agg(F.max(F.struct("alike", "b"))["b"].alias("closest"), F.max(F.struct("central", "b"))["b"].alias("centre"))
+    flipped = lambda table: table.select(F.col("b").alias("a"), F.col("a").alias("b"), "alike", F.col("central_b").alias("central_a"), F.col("central_a").alias("central_b"))
+    central = (pairs.select(F.col("a").alias("node"), "alike").union(pairs.select("b", "alike"))
+               .groupBy("node").agg(F.avg("alike").alias("central")))
+    side = lambda c: central.select(F.col("node").alias(c), F.col("central").alias(f"central_{c}"))
+    rated = materialize(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "alike", "central_a", "central_b"), "rated")
+    best = (rated.union(flipped(rated)).groupBy("a")
+            .agg(F.max(F.struct("alike", "b"))["b"].alias("closest"), F.max(F.struct("central_b", "b"))["b"].alias("centre"))
             .select("a", F.explode(F.array("closest", "centre")).alias("b")))
     first = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = materialize(connected_components(first), "groups")

@@ -53,7 +53,7 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def fit(examples: np.ndarray, languages: list[str], landmarks: int = 512, ridge: float = 1e-3) -> LanguageModel:
+def fit(examples: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression for each language against the rest, on landmarks drawn evenly from the examples."""
     kinds = sorted(set(languages))
     if not kinds:
@@ -70,7 +70,7 @@ def fit(examples: np.ndarray, languages: list[str], landmarks: int = 512, ridge:
     return LanguageModel(kinds, (to_features @ solved).astype(np.float32))
 
 
-def train(labelled: DataFrame, per_language: int = 300) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 200) -> LanguageModel:
     """Learn from about ``per_language`` rows of each language in ``labelled`` (doc_id, text, lang), chosen by a hash of the doc_id.
 
     Rows without a language or a letter are left out. Workers send presences of a fixed width, not texts.

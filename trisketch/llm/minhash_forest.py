@@ -3,8 +3,10 @@
 Each tree sorts all documents by a signature of its own. Documents that agree on a long prefix
 stand next to each other, so the neighbours of a row are its best candidates; in a crowded region
 they agree on more hashes than in a sparse one, and no depth has to be chosen. Copies are merged
-beforehand. Candidates are confirmed on the full sets of word runs, first two for each document and
-then those between groups that are still apart: a link inside a group would not change it.
+beforehand. Candidates are confirmed on the full sets of word runs, in two passes. The first links
+each document with the best of its closest neighbours. The second sorts the documents that have
+candidates once more, now with their groups, and pairs only those still apart: a link inside a group
+would not change it.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trisketch.llm.components import connected_components
 from trisketch.llm.texts import hashed_words, mixed, read_documents, text_key
@@ -25,7 +28,8 @@ WORDS = 5
 TREES, DEPTH = 12, 8
 NEIGHBOURS = 8
 SKETCHED = "n_shingles long, s1 long, s2 long, signature binary"
-CANDIDATES = "a long, b long, alike int, tree int, prefix binary, node long, sketch binary"
+CANDIDATES = pa.schema([(c, pa.int64()) for c in ("a", "b", "group_a", "group_b", "alike", "total", "times")]
+                       + [("tree", pa.int32()), ("prefix", pa.binary()), ("node", pa.int64()), ("group", pa.int64()), ("sketch", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -76,28 +80,46 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = pa.array([row.tobytes() for row in whole.reshape(batch.num_rows, -1)[:, 3::4]], pa.binary())
         for tree in range(TREES):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(batch.num_rows, tree, np.int32)), pa.array([row.tobytes() for row in whole[:, tree]], pa.binary()), batch["node"], sketch],
-                ["tree", "prefix", "node", "sketch"])
+                [pa.array(np.full(batch.num_rows, tree, np.int32)), pa.array([row.tobytes() for row in whole[:, tree]], pa.binary()), batch["node"], batch["group"], sketch],
+                ["tree", "prefix", "node", "group", "sketch"])
 
 
-def _neighbours(least_alike: int, edges: bool):
+def _closest(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> dict[str, np.ndarray]:
+    """For each node of the pairs: its most similar partner, and the sum and number of its similarities."""
+    node, other, both = np.concatenate((a, b)), np.concatenate((b, a)), np.concatenate((alike, alike))
+    order = np.lexsort((other, both, node))
+    node, other, both = node[order], other[order], both[order]
+    starts = np.flatnonzero(np.diff(node, prepend=-1))
+    ends = np.append(starts[1:], len(node))
+    totals = np.add.reduceat(both, starts) if len(starts) else both
+    return {"a": node[starts], "b": other[ends - 1] if len(starts) else other, "alike": both[ends - 1] if len(starts) else both,
+            "total": totals, "times": ends - starts if len(starts) else both}
+
+
+def _neighbours(least_alike: int, edges: bool, closest: bool):
     """Stream sorted rows and pair each with the next NEIGHBOURS rows of its tree that start with the same hash.
 
-    Pairs whose signatures agree in fewer than ``least_alike`` places are dropped: that is several
-    standard deviations below what linked documents show. With ``edges`` the first and last rows of
-    the partition are passed on too, since their neighbours may be in another partition.
+    Rows of one group are not paired, nor those whose signatures agree in fewer than ``least_alike``
+    places: that is several standard deviations below what linked documents show. With ``closest``
+    each row yields only its most similar partner. With ``edges`` the first and last rows of the
+    partition are passed on too, since their neighbours may be in another partition.
     """
-    def pairs(tree, first, node, sketch, new: int) -> pa.RecordBatch | None:
+    def pairs(tree, first, node, group, sketch, new: int) -> pa.RecordBatch | None:
         a, b, alike = [], [], []
         for step in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
             at = np.arange(max(0, new - step), len(node) - step)
-            at = at[(tree[at] == tree[at + step]) & (first[at] == first[at + step]) & (node[at] != node[at + step])]
+            at = at[(tree[at] == tree[at + step]) & (first[at] == first[at + step]) & (group[at] != group[at + step])]
             same = (sketch[at] == sketch[at + step]).sum(axis=1)
             at, same = at[same >= least_alike], same[same >= least_alike]
-            a.append(np.minimum(node[at], node[at + step]))
-            b.append(np.maximum(node[at], node[at + step]))
+            swapped = node[at] > node[at + step]
+            a.append(np.where(swapped, at + step, at))
+            b.append(np.where(swapped, at, at + step))
             alike.append(same)
-        return _candidates(a=np.concatenate(a), b=np.concatenate(b), alike=np.concatenate(alike)) if a else None
+        if not a:
+            return None
+        a, b, alike = map(np.concatenate, (a, b, alike))
+        return _candidates(**_closest(node[a], node[b], alike) if closest else
+                           {"a": node[a], "b": node[b], "group_a": group[a], "group_b": group[b]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, seen = None, 0
@@ -108,7 +130,8 @@ def _neighbours(least_alike: int, edges: bool):
                 yield _passed_on(batch.slice(0, NEIGHBOURS - seen))
             rows = pa.Table.from_batches([*([held] if held else []), batch]).combine_chunks().to_batches()[0]
             read = lambda name, kind, rows=rows: np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(rows.num_rows, -1)
-            found = pairs(rows["tree"].to_numpy(), read("prefix", np.uint32)[:, 0], rows["node"].to_numpy(), read("sketch", np.uint8), rows.num_rows - batch.num_rows)
+            found = pairs(rows["tree"].to_numpy(), read("prefix", np.uint32)[:, 0], rows["node"].to_numpy(), rows["group"].to_numpy(),
+                          read("sketch", np.uint8), rows.num_rows - batch.num_rows)
             if found:
                 yield found
             seen += batch.num_rows
@@ -119,14 +142,25 @@ def _neighbours(least_alike: int, edges: bool):
 
 
 def _candidates(**columns) -> pa.RecordBatch:
-    kinds = {"a": pa.int64(), "b": pa.int64(), "alike": pa.int32(), "tree": pa.int32(), "prefix": pa.binary(), "node": pa.int64(), "sketch": pa.binary()}
     rows = len(next(iter(columns.values())))
     return pa.RecordBatch.from_arrays(
-        [pa.array(columns[c]).cast(t) if c in columns else pa.nulls(rows, t) for c, t in kinds.items()], list(kinds))
+        [pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in CANDIDATES], schema=CANDIDATES)
 
 
 def _passed_on(rows: pa.RecordBatch) -> pa.RecordBatch:
-    return _candidates(**{c: rows[c] for c in ("tree", "prefix", "node", "sketch")})
+    return _candidates(**{c: rows[c] for c in ("tree", "prefix", "node", "group", "sketch")})
+
+
+def _forest_pairs(members: DataFrame, least_alike: int, closest: bool) -> DataFrame:
+    """Candidate rows from all trees over ``members`` (node, group, signature)."""
+    order, schema = ["tree", "prefix", "node"], from_arrow_schema(CANDIDATES)
+    forest = members.select("node", "group", "signature").mapInArrow(_trees, "tree int, prefix binary, node long, group long, sketch binary")
+    found = materialize(forest.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .mapInArrow(_neighbours(least_alike, True, closest), schema), "neighbours")
+    # At most 2 * NEIGHBOURS rows of each partition.
+    seams = (found.where("node is not null").select("tree", "prefix", "node", "group", "sketch").coalesce(1).sortWithinPartitions(*order)
+             .mapInArrow(_neighbours(least_alike, False, closest), schema))
+    return found.where("a is not null").union(seams)
 
 
 def _confirm(words: int, percent: int):
@@ -166,14 +200,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
     places = TREES * DEPTH
     expected = percent / 100 * places
     least_alike = int(expected - 4.5 * (expected * (1 - percent / 100)) ** 0.5)
-    order = ["tree", "prefix", "node"]
-    forest = sets.select("node", "signature").mapInArrow(_trees, "tree int, prefix binary, node long, sketch binary")
-    found = materialize(forest.repartitionByRange(*order).sortWithinPartitions(*order)
-                        .mapInArrow(_neighbours(least_alike, edges=True), CANDIDATES), "neighbours")
-    # At most 2 * NEIGHBOURS rows of each partition.
-    seams = (found.where("node is not null").select("tree", "prefix", "node", "sketch").coalesce(1).sortWithinPartitions(*order)
-             .mapInArrow(_neighbours(least_alike, edges=False), CANDIDATES))
-    pairs = materialize(found.where("a is not null").union(seams).groupBy("a", "b").agg(F.max("alike").alias("alike")), "candidates")
+    near = materialize(_forest_pairs(sets.withColumn("group", F.col("node")), least_alike, closest=True)
+                       .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.sum("total").alias("total"), F.sum("times").alias("times")), "closest")
 
     where = sets.select("node", F.col("one.doc_id").alias("doc_id"), F.col("one.body").alias("body"))
 
@@ -186,19 +214,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
                            .mapInArrow(_confirm(words, percent), "a long, b long"), "confirmed")
 
     # Variants of one text resemble it more than each other, so the text itself has the closest neighbours.
-    flipped = lambda table: table.select(F.col("b").alias("a"), F.col("a").alias("b"), "alike", F.col("central_b").alias("central_a"), F.col("central_a").alias("central_b"))
-    central = (pairs.select(F.col("a").alias("node"), "alike").union(pairs.select("b", "alike"))
-               .groupBy("node").agg(F.avg("alike").alias("central")))
-    side = lambda c: central.select(F.col("node").alias(c), F.col("central").alias(f"central_{c}"))
-    rated = materialize(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "alike", "central_a", "central_b"), "rated")
-    best = (rated.union(flipped(rated)).groupBy("a")
-            .agg(F.max(F.struct("alike", "b"))["b"].alias("closest"), F.max(F.struct("central_b", "b"))["b"].alias("centre"))
+    central = materialize(near.groupBy("a").agg((F.sum("total") / F.sum("times")).alias("central")).withColumnRenamed("a", "node"), "central")
+    best = (near.join(central.withColumnRenamed("node", "b"), "b").groupBy("a")
+            .agg(F.max(F.struct("alike", "b"))["b"].alias("closest"), F.max(F.struct("central", "b"))["b"].alias("centre"))
             .select("a", F.explode(F.array("closest", "centre")).alias("b")))
     first = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = materialize(connected_components(first), "groups")
-    group = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
-    apart = (pairs.join(group("a"), "a", "left").join(group("b"), "b", "left")
-             .withColumns({"group_a": F.coalesce("group_a", "a"), "group_b": F.coalesce("group_b", "b")}).where("group_a != group_b"))
+    members = (sets.join(central.select("node"), "node", "left_semi").join(groups, "node", "left")
+               .select("node", "signature", F.coalesce("component", "node").alias("group")))
+    apart = materialize(_forest_pairs(members, least_alike, closest=False).select("a", "b", "group_a", "group_b").distinct(), "candidates")
     typical = central.join(groups, "node").groupBy("component").agg(F.max(F.struct("central", "node"))["node"].alias("typical"))
     centre = lambda c, other: apart.join(typical, F.col(f"group_{other}") == F.col("component")).select(
         F.least(c, "typical").alias("a"), F.greatest(c, "typical").alias("b"))

@@ -62,9 +62,11 @@ def test_near_copies_are_grouped(documents):
     assert near_duplicates(documents((None, "a b", None, None), (5, "a b", None, None))).where("kept").count() == 1
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("chunk", [4, 1000])
+def test_components_of_chains_and_stars(spark, documents, chunk):
     chain = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)] + [(7, 7)]
-    found = connected_components(spark.createDataFrame(chain, "a long, b long")).groupBy("component").agg(F.min("node"), F.count("*")).collect()
+    links = spark.createDataFrame(chain, "a long, b long")
+    found = connected_components(links, chunk).groupBy("component").agg(F.min("node"), F.count("*")).collect()
     assert sorted(tuple(r)[1:] for r in found) == [(0, 61), (100, 60)]
 
 

@@ -62,6 +62,28 @@ def test_near_copies_are_grouped(documents):
     assert near_duplicates(documents((None, "a b", None, None), (5, "a b", None, None))).where("kept").count() == 1
 
 
+def test_variants_of_one_text_that_differ_from_each_other_are_one_group(documents):
+    rng = random.Random(9)
+    base = [[f"w{rng.randint(0, 10**6)}" for _ in range(304)] for _ in range(2)]
+
+    def variant(words):
+        changed = list(words)
+        for place in rng.sample(range(5, 295, 6), 4):
+            changed[place] = f"new{rng.random()}"
+        return " ".join(changed)
+    # The second text is missing, so its variants stay apart.
+    texts = [variant(base[0]) for _ in range(3000)] + [" ".join(base[0])] + [variant(base[1]) for _ in range(300)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in [3000, *range(len(texts))]:
+        for b in range(len(texts)):
+            if group[a] != group[b] and 100 * (both := len(sets[a] & sets[b])) >= 85 * (len(sets[a]) + len(sets[b]) - both):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    found = near_duplicates(documents(*texts), percent=85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == group and len(set(group)) > 200
+
+
 @pytest.mark.parametrize("chunk", [4, 1000])
 def test_components_of_chains_and_stars(spark, documents, chunk):
     chain = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)] + [(7, 7)]

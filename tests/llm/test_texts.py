@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trisketch.llm import language_id
 from trisketch.llm.kneser_ney import score, train
 from trisketch.llm.language_id import identify
 from trisketch.llm.language_id import train as learn_languages
@@ -130,3 +131,11 @@ def test_languages_are_told_apart(documents):
     assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["en", "de", "de", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found.collect())
     assert identify(documents("some text"), learn_languages(documents())).first().lang_pred == "und"
+
+
+def test_few_examples_are_learned_from_without_ids(documents, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language_id, "fit", lambda examples, languages: learned.append(Counter(languages)))
+    rows = [(None, f"text {n}", "en", "a") for n in range(90)] + [(7, f"mot {n}", "fr", "a") for n in range(90)] + [(1, "ein Wort", "de", "a")] * 90
+    learn_languages(documents(*rows), per_language=20)
+    assert learned == [{"en": 20, "fr": 20, "de": 1}]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.llm.texts import read_documents
@@ -71,16 +71,15 @@ def fit(examples: np.ndarray, languages: list[str], landmarks: int = 256, ridge:
 
 
 def train(labelled: DataFrame, per_language: int = 200) -> LanguageModel:
-    """Learn from about ``per_language`` rows of each language in ``labelled`` (doc_id, text, lang), chosen by a hash of the doc_id.
+    """Learn from at most ``per_language`` rows of each language in ``labelled`` (doc_id, text, lang), chosen by a hash of doc_id and text.
 
-    Rows without a language or a letter are left out. Workers send presences of a fixed width, not texts.
+    Copies count once. Rows without a language or a letter are left out. Workers send presences of a fixed width, not texts.
     """
-    known = labelled.where("lang is not null and text is not null")
-    rows = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    share = F.lit(1.0)
-    for language, count in rows.items():
-        share = F.when(F.col("lang") == language, min(1.0, per_language / count)).otherwise(share)
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("doc_id", "text", "lang")
+    known = (labelled.where("lang is not null and text is not null")
+             .select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("draw")))
+    chosen = (known.select("lang", "draw").distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+              .where(F.col("place") <= per_language).select("lang", "draw"))
+    drawn = known.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first(F.struct("doc_id", "text")).alias("one")).select("one.*", "lang")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,9 +19,9 @@ from trisketch.session import new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no recognisable language (null, or without a letter); fill in missing languages."""
-    found = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop texts in no language (null, or without a letter); fill in missing languages if there are labelled texts to learn from."""
+    found = identify(docs.where(F.col("text").rlike(r"\p{L}")), train(docs))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -145,6 +145,11 @@ def test_shards_are_even_and_stable(documents):
         fill_table(names, 1000)
 
 
+def test_texts_stay_when_none_has_a_language(spark, documents):
+    docs = documents((1, "some words", None, "a"), (2, "été", None, "a"), (3, "12 !", None, "a"), (4, None, None, "a"))
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(1, None), (2, None)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, documents):
     rng = random.Random(8)
     fresh = lambda: " ".join(f"word{rng.randint(0, 999)}x" for _ in range(60))

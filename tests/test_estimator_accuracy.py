@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_dir
+from oracle import data_dir
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import seeded_uniform

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from oracle import data_dir
 
 from trisketch.operators import frequency
 from trisketch.plans import graph_queries, stream_queries

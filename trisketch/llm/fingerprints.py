@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from trisketch.llm.texts import hashed_words, mixed
 BITS = 128
 TERM = 5
 ROWS = 255
+SLICE = 1 << 20  # bytes of text whose words are held at a time, or one longer text
 CHUNK = 4096
 PART = "high long, low long, near long, first long"
 
@@ -65,7 +67,10 @@ def majority_bits(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def fingerprint(text: str | Column) -> Column:
     """The fingerprint of a text column, as hexadecimal digits; the same for equal texts, zeros for texts without words."""
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes().hex() for row in majority_bits(*term_hashes(*hashed_words(texts)))], pa.string())
+        before = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(before)) + 1), len(texts)]
+        return pa.array([row.tobytes().hex() for low, high in zip(cuts, cuts[1:], strict=False)
+                         for row in majority_bits(*term_hashes(*hashed_words(texts.slice(low, high - low))))], pa.string())
     return F.arrow_udf(run, "string")(text)
 
 

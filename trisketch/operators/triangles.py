@@ -39,14 +39,17 @@ def oriented_edges(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> tu
     both = salted_lookup_join(with_du, dv, by + ["v"], hot.withColumnRenamed("vertex", "v"), spread=["u"])
     forward = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
     oriented = both.select(*by, F.when(forward, F.col("u")).otherwise(F.col("v")).alias("src"),
-                           F.when(forward, F.col("v")).otherwise(F.col("u")).alias("dst"))
+                           F.when(forward, F.col("v")).otherwise(F.col("u")).alias("dst"),
+                           F.greatest("du", "dv").alias("dst_degree"))
     return materialize(oriented, "oriented_edges"), hot
 
 
 def closing_vertices(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> DataFrame:
     """For each oriented edge (src, dst), the array of vertices w closing a triangle src-dst-w.
 
-    Every triangle appears in exactly one row (that of its two lowest vertices).
+    Every triangle appears in exactly one row (that of its two lowest vertices). Forward lists
+    are in the order of the orientation, so w comes after dst in the list of src: only that rest
+    of the list travels with an edge, and the last edge of each list does not travel at all.
     """
     by = list(by)
     oriented, hot = oriented_edges(canon, by, hot_floor)
@@ -54,12 +57,14 @@ def closing_vertices(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) ->
     known = F.col("src").isNotNull() & F.col("dst").isNotNull()
     for c in by:
         known = known & F.col(c).isNotNull()
-    forward = oriented.where(known).groupBy(*by, "src").agg(F.collect_list("dst").alias("out_src"))
-    pairs = forward.select(*by, "src", "out_src", F.explode("out_src").alias("dst"))
-    out_dst = forward.select(*by, F.col("src").alias("dst"), F.col("out_src").alias("out_dst"))
+    ordered = F.sort_array(F.collect_list(F.struct("dst_degree", "dst")))
+    forward = oriented.where(known).groupBy(*by, "src").agg(ordered.alias("listed")).select(*by, "src", F.col("listed.dst").alias("out"))
+    pairs = (forward.select(*by, "src", "out", F.posexplode("out").alias("pos", "dst")).where(F.col("pos") + 1 < F.size("out"))
+             .select(*by, "src", "dst", F.slice("out", F.col("pos") + 2, F.size("out")).alias("rest")))
+    out_dst = forward.select(*by, F.col("src").alias("dst"), F.col("out").alias("out_dst"))
     joined = salted_lookup_join(pairs, out_dst, by + ["dst"], hot.withColumnRenamed("vertex", "dst"),
                                 spread=["src"])
-    return joined.select(*by, "src", "dst", F.array_intersect("out_src", "out_dst").alias("common"))
+    return joined.select(*by, "src", "dst", F.array_intersect("rest", "out_dst").alias("common"))
 
 
 def triangle_count(canon: DataFrame, by=GRAPH, hot_floor: int = HOT_FLOOR) -> DataFrame:

@@ -59,7 +59,7 @@ def period_changes(lines: DataFrame, settings: DataFrame, seconds: int = PERIOD_
 
     Periods start at multiples of ``seconds`` since 1970 (UTC). Two neighbouring periods are compared if the stream has lines in both.
     """
-    start = F.timestamp_seconds(F.expr(f"unix_seconds(batch_time) div {seconds} * {seconds}"))
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("batch_time") / seconds) * seconds)
     next_start = F.col("period_start") + F.expr(f"make_dt_interval(0, 0, 0, {seconds})")
     counts = materialize(parse_items(lines).groupBy("stream_id", start.alias("period_start"), "item").agg(F.count("*").alias("freq")), "period_counts")
     seen = lines.select("stream_id", start.alias("period_start")).distinct()

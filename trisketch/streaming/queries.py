@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trisketch.plans.settings import valid_stream_settings
 from trisketch.session import new_run_folder, pin_small
-from trisketch.streaming import jobs
-from trisketch.streaming.sources import open_line_stream, open_socket_stream
+from trisketch.streaming import jobs, open_state, summaries, uploads
+from trisketch.streaming.sources import open_line_stream, open_socket_stream, open_table_stream
 from trisketch.tables import read_table, table_path
 
 
@@ -98,6 +98,34 @@ def streamed_count_min_report(spark: SparkSession, folder: str) -> DataFrame:
                                      new_run_folder(spark, "stream_count_min_job"))
 
 
+def uploaded_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """What every uploaded edge file adds to its graph's triangles, and their number so far."""
+    stream = open_table_stream(spark, "edge_lines", table_path(folder, "edge_lines"))
+    return uploads.count_uploaded_triangles(spark, stream, new_run_folder(spark, "edge_uploads"))
+
+
+def window_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Item frequencies per stream and minute of sending time, late lines included."""
+    return open_state.window_frequencies(spark, _stream(spark, folder), new_run_folder(spark, "window_frequencies"))
+
+
+def item_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each item was active: its bursts of occurrences, with pauses of more than a minute between them."""
+    return open_state.item_sessions(spark, _stream(spark, folder), new_run_folder(spark, "item_sessions"))
+
+
+def bounded_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent item with bounds on its frequency, from summaries of fixed size."""
+    settings, _ = _settings(spark, folder)
+    return summaries.bounded_heavy_hitters(spark, _stream(spark, folder), settings, new_run_folder(spark, "heavy_hitters"))
+
+
+def item_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles and cumulative counts of item values, from mergeable sketches."""
+    settings, _ = _settings(spark, folder)
+    return summaries.item_quantiles(spark, _stream(spark, folder), settings, new_run_folder(spark, "item_quantiles"))
+
+
 def socket_sketch_run(spark: SparkSession, folder: str, host: str, port: int, stream_id: int,
                       stop: threading.Event | None = None, processing_time: str = "1 second") -> DataFrame:
     """The thresholded sketch run over a live text socket, one micro-batch per ``processing_time``.

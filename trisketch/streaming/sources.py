@@ -14,17 +14,22 @@ from trisketch.streaming.storage import is_file
 from trisketch.tables import SCHEMAS, normalise
 
 
-def open_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet rows at ``path`` (a folder of files, or one file) with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["stream_lines"])
+def open_table_stream(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the parquet rows at ``path`` (a folder of files, or one file) with the declared schema of table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
-        parent, name = path.rstrip("/").rsplit("/", 1)
+        parent, file = path.rstrip("/").rsplit("/", 1)
         # A one-file glob makes the file source watch exactly this file.
         reader = reader.option("basePath", parent)
-        path = f"{parent}/{name[:-1]}[{name[-1]}]"
-    return normalise("stream_lines", reader.parquet(path))
+        path = f"{parent}/{file[:-1]}[{file[-1]}]"
+    return normalise(name, reader.parquet(path))
+
+
+def open_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream item lines from parquet rows shaped like ``stream_lines``."""
+    return open_table_stream(spark, "stream_lines", path, max_files_per_trigger)
 
 
 def open_socket_stream(spark: SparkSession, host: str, port: int, stream_id: int) -> DataFrame:

@@ -80,6 +80,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._made: list[int] = []
 
     def _versions(self) -> list[int]:
         return sorted(int(n.split("=", 1)[1]) for n in child_names(self.spark, f"{self.path}/_commits")
@@ -92,6 +93,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={older[-1]}")
 
+    def at(self, epoch: int) -> DataFrame:
+        """The version that ``epoch`` committed."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={epoch}")
+
     def current(self) -> DataFrame:
         versions = self._versions()
         if not versions:
@@ -99,9 +104,16 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
 
     def commit(self, epoch: int, df: DataFrame) -> None:
+        """Store ``df`` as the version of ``epoch``; of the versions made here, only the last two are kept."""
         df.write.mode("overwrite").parquet(f"{self.path}/v={epoch}")
         marker = self.spark.createDataFrame([(epoch,)], "committed LONG")
         marker.write.mode("overwrite").parquet(f"{self.path}/_commits/v={epoch}")
+        self._made.append(epoch)
+        while len(self._made) > 2:
+            old = self._made.pop(0)
+            for part in (f"_commits/v={old}", f"v={old}"):
+                fs, path = _path(self.spark, f"{self.path}/{part}")
+                fs.delete(path, True)
 
 
 class ParameterMismatch(RuntimeError):

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trisketch.streaming.storage import remove
+
+# Folders of the tables stored since the innermost store_result began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 # Settings the operators are designed for: adaptive execution re-plans joins and
 # splits skewed partitions at run time, and timestamps are read as UTC.
 RECOMMENDED_CONF = {
@@ -70,9 +77,29 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_run_folder(spark, label)
     df.write.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_result(build: Callable[[], DataFrame], label: str = "result") -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that :func:`materialize` stored on the way to it.
+
+    For results that are much smaller than what they are made from. No other DataFrame that
+    ``build`` made can be read afterwards.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        df = build()
+    finally:
+        _made.reset(outer)
+    result = materialize(df, label)
+    for path in made:
+        remove(df.sparkSession, path)
+    return result
+
+
 def pin_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Hold a small derived table (validated settings, run lists) as a local relation.
 

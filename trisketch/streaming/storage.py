@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it does not exist)."""
     fs, p = _path(spark, path)
@@ -112,8 +118,7 @@ class VersionedTable:
         while len(self._made) > 2:
             old = self._made.pop(0)
             for part in (f"_commits/v={old}", f"v={old}"):
-                fs, path = _path(self.spark, f"{self.path}/{part}")
-                fs.delete(path, True)
+                remove(self.spark, f"{self.path}/{part}")
 
 
 class ParameterMismatch(RuntimeError):

@@ -12,7 +12,7 @@ from trisketch.llm.components import connected_components
 from trisketch.llm.line_dedup import drop_repeated_lines
 from trisketch.llm.minhash_forest import near_duplicates
 from trisketch.llm.sharding import fill_table, place
-from trisketch.llm.source_mix import mix_sources, sized_documents
+from trisketch.llm.source_mix import mix_sources, sized_documents, source_mix_report
 from trisketch.llm.vector_dedup import link_vectors
 
 
@@ -134,6 +134,18 @@ def test_mix_meets_its_targets(documents):
     assert mix_sources(sized_documents(documents()))[0].count() == 0
 
 
+def test_mix_does_not_depend_on_how_files_are_split(spark, documents, scratch_dir):
+    rng = random.Random(16)
+    rows = [(n, " ".join(rng.choices("abcdefgh", k=rng.randint(0, 90))), None, rng.choice("abc")) for n in range(400)]
+    documents(*rows).repartition(5).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = []
+    for size in ("128m", "2k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(sorted((r.doc_id, r.taken) for r in source_mix_report(spark, scratch_dir).collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and len(found[0]) == 400
+
+
 def test_shards_are_even_and_stable(documents):
     names = [f"s{n}" for n in range(10)]
     whole, fewer = fill_table(names, 1009), fill_table(names[:-1], 1009)
@@ -151,14 +163,31 @@ def test_texts_stay_when_none_has_a_language(spark, documents):
 
 
 def test_pipeline_stages_keep_the_columns(spark, documents):
+    """Columns with the names that stages use inside come back as they were."""
     rng = random.Random(8)
     fresh = lambda: " ".join(f"word{rng.randint(0, 999)}x" for _ in range(60))
     base = fresh()
     docs = documents(*[fresh() for _ in range(10)], base, *variants(rng, base, 2), "123", None, "", fresh() + "\n" + base)
+    clashes = ["score", "lang_pred", "keep", "lines_dropped", "lines_before", "_doc", "_body", "doc", "body", "place", "draw", "others", "a.b"]
+    docs = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in clashes})
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
         found = stage(spark, docs, "")
         if name != "pack":
             assert found.columns == columns
-            docs = spark.createDataFrame(found.collect(), found.schema)
+            rows = found.collect()
+            assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in clashes) and rows
+            docs = spark.createDataFrame(rows, found.schema)
     assert found.count() == 1 and set(found.first().doc_ids) <= {*range(11), 16}
+
+
+def test_pipeline_run(spark, documents, scratch_dir):
+    """Copies and texts without words go; every token of the others is in a sequence, also after an empty table."""
+    rng = random.Random(18)
+    texts = [" ".join(f"word{rng.randint(0, 9999)}x" for _ in range(200)) for _ in range(30)]
+    documents(*texts, texts[3], texts[4], "12 34", None).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert {d for r in found for d in r.doc_ids} == set(range(30))
+    assert all(sum(r.lengths) == len(r.input_ids) <= 4096 for r in found)
+    documents().write.parquet(f"{scratch_dir}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch_dir}/none").count() == 0

@@ -17,11 +17,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from trisketch.llm.texts import read_documents
 
 WIDTH = 1 << 14
 PART = 4096
+PARTS = 256
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
@@ -77,8 +79,11 @@ def train(labelled: DataFrame, per_language: int = 200) -> LanguageModel:
     """
     known = (labelled.where("lang is not null and text is not null")
              .select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("draw")))
-    chosen = (known.select("lang", "draw").distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-              .where(F.col("place") <= per_language).select("lang", "draw"))
+    # The first draws of a language are found among those of its parts, so no task ranks a whole language.
+    part = Window.partitionBy("lang", F.pmod("draw", F.lit(PARTS))).orderBy("draw")
+    chosen = known.select("lang", "draw").distinct()
+    for window in (part, Window.partitionBy("lang").orderBy("draw")):
+        chosen = chosen.withColumn("place", F.row_number().over(window)).where(F.col("place") <= per_language).select("lang", "draw")
     drawn = known.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first(F.struct("doc_id", "text")).alias("one")).select("one.*", "lang")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +119,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores[rows] = np.clip((value.max(axis=1) + 1) / 2, 0, 1)
             yield (batch.append_column("lang_pred", pa.array([names[n] for n in best], pa.string()))
                    .append_column("score", pa.array(scores)))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields + ', ' if fields else ''}lang_pred string, score double")
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def held_out(parts: int):

@@ -21,8 +21,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from trisketch.llm.texts import id_key, read_documents, text_key
+from trisketch.llm.texts import id_key, put_back, read_documents, set_apart, text_key
 from trisketch.session import materialize
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -137,13 +138,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """``docs`` with later copies of lines gone, plus ``lines_before`` and ``lines_dropped``.
 
     Every row stays, even one that loses all its lines (its text becomes empty); a null text has
-    one empty line and stays null. Other columns are carried unchanged.
+    one empty line and stays null. Other columns are carried unchanged, except that the two new ones
+    replace any of the same name.
     """
-    marks = keep_bitmaps(docs, min_chars).select(F.col("doc").alias("_doc"), F.col("body").alias("_body"), "keep")
-    joined = (docs.withColumns({"_doc": id_key(), "_body": text_key()})
-              .join(marks, ["_doc", "_body"], "left").select(*docs.columns, "keep"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(_rewrite, f"{fields}, lines_before long, lines_dropped long")
+    docs = docs.drop("lines_before", "lines_dropped")
+    marks = keep_bitmaps(docs, min_chars)
+    joined = (set_apart(docs, "doc_id", "text").withColumns({"doc": id_key(), "body": text_key()})
+              .join(marks, ["doc", "body"], "left").select("doc_id", "text", "others", "keep"))
+    counts = [StructField(name, LongType()) for name in ("lines_before", "lines_dropped")]
+    rewritten = joined.mapInArrow(_rewrite, StructType([*joined.drop("keep").schema, *counts]))
+    return put_back(rewritten, docs.columns, "lines_before", "lines_dropped")
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,8 +108,18 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple
     return plan
 
 
+def _packed(ids: bytes) -> bytes:
+    """32-bit ids in half the space if all of them fit."""
+    values = np.frombuffer(ids, np.uint32)
+    return values.astype(np.uint16).tobytes() if values.max(initial=0) < 1 << 16 else ids
+
+
+def _unpacked(ids: bytes, length: int) -> bytes:
+    return ids if len(ids) == 4 * length else np.frombuffer(ids, np.uint16).astype(np.uint32).tobytes()
+
+
 def token_pieces(docs: DataFrame, vocabulary_file: str | None = None, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
-    """Token pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids_crc32 (and ids, packed as 32-bit integers).
+    """Token pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids_crc32 (and ids, packed as integers of 16 bits, or 32 if some need them).
 
     A document is its ids and then one separator; null texts are empty. ``vocabulary_file`` is
     word_bpe_49k.json in the folder that TOKENIZER_DIR names, if not given.
@@ -122,7 +133,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str | None = None, capacity:
                 ids = words.encode(text.as_py() or "") + end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, n, at // 4, len(piece) // 4, zlib.crc32(piece), *([piece] if keep_ids else [])))
+                    rows.append((doc_id, n, at // 4, len(piece) // 4, zlib.crc32(piece), *([_packed(piece)] if keep_ids else [])))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             columns = zip(*rows, strict=True) if rows else [[]] * (5 + keep_ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=False)],
@@ -163,7 +174,7 @@ def packed_sequences(docs: DataFrame, vocabulary_file: str | None = None, capaci
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            joined = [b"".join(ids) for ids in batch["ids"].to_pylist()]
+            joined = [b"".join(map(_unpacked, ids, lengths)) for ids, lengths in zip(batch["ids"].to_pylist(), batch["lengths"].to_pylist(), strict=True)]
             ends = [0]
             for ids in joined:
                 ends.append(ends[-1] + len(ids) // 4)

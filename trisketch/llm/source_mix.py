@@ -54,9 +54,9 @@ def laid_out(sized: DataFrame) -> DataFrame:
     """Adds ``at``: the words that come before a document in its source's shuffled sequence.
 
     Documents are dealt into hashed buckets and the buckets are summed first, so no task orders a
-    whole source.
+    whole source. The order depends on what documents hold, not on how they were read.
     """
-    dealt = sized.withColumns({"bucket": F.pmod(F.xxhash64("row"), F.lit(BUCKETS)), "shuffled": F.xxhash64("row", F.lit(1))})
+    dealt = sized.withColumns({"bucket": F.pmod(F.xxhash64("draw"), F.lit(BUCKETS)), "shuffled": F.xxhash64("draw", F.lit(1))})
     sums = dealt.groupBy("source_key", "bucket").agg(F.sum("size").alias("words"))
     sums = sums.select("source_key", "bucket", _before("words", ["source_key"], ["bucket"]).alias("base"))
     return (dealt.withColumn("within", _before("size", ["source_key", "bucket"], ["shuffled", "row"]))
@@ -90,7 +90,7 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
 
 
 def mix_sources(sized: DataFrame, block_words: int = 2048, weights: tuple[float, ...] = WEIGHTS, most: float = 3.0) -> tuple[DataFrame, DataFrame]:
-    """Plan the mix of ``sized`` (row, source, size): returns (plan, targets).
+    """Plan the mix of ``sized`` (row, source, size, draw): returns (plan, targets).
 
     ``plan`` has a row for each part of a document in each slot: (slot, row, source, epoch, words),
     slots in training order; epoch counts the repeats of the source. ``targets`` is what
@@ -118,9 +118,12 @@ def mix_sources(sized: DataFrame, block_words: int = 2048, weights: tuple[float,
 
 
 def sized_documents(docs: DataFrame, *carried: str) -> DataFrame:
-    """Stored table of (row, doc_id, source, size and the ``carried`` columns); size counts words, null texts have none."""
+    """Stored table of (row, draw, doc_id, source, size and the ``carried`` columns); size counts words, null texts have none.
+
+    ``row`` tells rows apart; ``draw`` is a hash of doc_id and text that puts them in a random order.
+    """
     return materialize(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").cast("string").alias("source"),
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("draw"), "doc_id", F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *carried), "sized_documents")
 
 

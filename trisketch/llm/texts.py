@@ -60,3 +60,15 @@ def unmixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * back
     x = (x ^ (x >> np.uint64(32))) * back
     return x ^ (x >> np.uint64(32))
+
+
+def set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with only the columns ``used``; all others travel in one column, so that their names can't clash with new ones."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others, F.lit(0).alias("_end")).alias("others"))
+
+
+def put_back(docs: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The columns that :func:`set_apart` was given, in their order, and then those that were ``added``."""
+    apart = docs.schema["others"].dataType.names
+    return docs.select(*[F.col(f"others.`{c}`").alias(c) if c in apart else F.col(f"`{c}`") for c in columns], *added)

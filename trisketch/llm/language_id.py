@@ -63,13 +63,14 @@ def fit(examples: np.ndarray, languages: list[str], landmarks: int = 256, ridge:
     chosen = examples[np.unique(np.linspace(0, len(examples) - 1, min(landmarks, len(examples))).astype(int))].astype(np.float64)
     values, vectors = np.linalg.eigh(chosen @ chosen.T)
     real = values > 1e-9 * values.max()
-    to_features = chosen.T @ (vectors[:, real] / np.sqrt(values[real]))
-    features = examples @ to_features
+    to_features = vectors[:, real] / np.sqrt(values[real])
+    # Kernel values first: the features themselves never take the width of the presences.
+    features = (examples @ chosen.T.astype(np.float32)) @ to_features
     wanted = np.array([[1.0 if kind == language else -1.0 for kind in kinds] for language in languages])
     # Each language weighs the same, however many examples it has.
     share = np.array([1 / languages.count(language) for language in languages])[:, None]
     solved = np.linalg.solve(features.T @ (share * features) + ridge * np.eye(features.shape[1]), features.T @ (share * wanted))
-    return LanguageModel(kinds, (to_features @ solved).astype(np.float32))
+    return LanguageModel(kinds, (chosen.T @ (to_features @ solved)).astype(np.float32))
 
 
 def train(labelled: DataFrame, per_language: int = 200) -> LanguageModel:
@@ -93,8 +94,10 @@ def train(labelled: DataFrame, per_language: int = 200) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array([r.tobytes() for r in rows], pa.binary())], ["doc_id", "lang", "row"])
 
     sample = sorted(drawn.mapInArrow(pack, "doc_id long, lang string, row binary").collect(), key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["row"]))
-    found = np.frombuffer(b"".join(r["row"] for r in sample), np.float16).reshape(len(sample), WIDTH)
-    return fit(found.astype(np.float32), [r["lang"] for r in sample])
+    found = np.empty((len(sample), WIDTH), np.float32)
+    for place, r in zip(found, sample, strict=True):
+        place[:] = np.frombuffer(r["row"], np.float16)
+    return fit(found, [r["lang"] for r in sample])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trisketch.llm.components import connected_components
 from trisketch.llm.texts import hashed_words, mixed, read_documents, text_key
-from trisketch.session import materialize
+from trisketch.session import materialize, store_result
 
 WORDS = 5
 TREES, DEPTH = 12, 8
@@ -296,18 +296,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
     places = TREES * DEPTH
     expected = percent / 100 * places
     least_alike = int(expected - 4.5 * (expected * (1 - percent / 100)) ** 0.5)
-    near = materialize(_forest_pairs(sets, least_alike)
-                       .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.sum("total").alias("total"), F.sum("times").alias("times")), "closest")
+    near = store_result(lambda: _forest_pairs(sets, least_alike)
+                        .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.sum("total").alias("total"), F.sum("times").alias("times")), "closest")
 
     where = sets.select("node", F.col("one.doc_id").alias("doc_id"), F.col("one.body").alias("body"))
 
     def confirmed(chosen: DataFrame) -> DataFrame:
+        return store_result(lambda: compared(chosen), "confirmed")
+
+    def compared(chosen: DataFrame) -> DataFrame:
         needed = chosen.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(where, "node")
         texts = keyed.join(needed.withColumnRenamed("doc_id", "_id"), (F.col("_id").eqNullSafe(F.col("doc_id"))) & (keyed["body"] == needed["body"])).select("node", "text")
         texts = materialize(texts, "candidate_texts")
         side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
-        return materialize(chosen.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                           .mapInArrow(_confirm(words, percent), "a long, b long"), "confirmed")
+        return (chosen.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+                .mapInArrow(_confirm(words, percent), "a long, b long"))
 
     # Variants of one text resemble it more than each other, so the text itself has the closest neighbours.
     central = materialize(near.groupBy("a").agg((F.sum("total") / F.sum("times")).alias("central")).withColumnRenamed("a", "node"), "central")
@@ -315,7 +318,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
             .agg(F.max(F.struct("alike", "b"))["b"].alias("closest"), F.max(F.struct("central", "b"))["b"].alias("centre"))
             .select("a", F.explode(F.array("closest", "centre")).alias("b")))
     first = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = materialize(connected_components(first), "groups")
+    groups = store_result(lambda: connected_components(first), "groups")
 
     window = Window.partitionBy("shingle")
     leading = (sets.select("node", "size", "leading").join(groups, "node", "left").join(central, "node", "left")
@@ -329,7 +332,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
     central_pairs = (shared.where("group != centre.group").where(sizes_fit).select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
                      .join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "parity_a", "parity_b"))
     second = confirmed(materialize(central_pairs.mapInArrow(_possible(percent), "a long, b long"), "central_pairs"))
-    groups = materialize(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second)), "groups")
+    joined_before = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = store_result(lambda: connected_components(joined_before.union(second)), "groups")
 
     # A shingle that many documents share is dealt out as pairs of blocks of about BLOCK documents.
     rest = shared.select("shingle", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

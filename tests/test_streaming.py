@@ -79,7 +79,7 @@ def test_restart_gives_the_same_report(spark, scratch_dir):
     whole = jobs.stream_sketch_run(spark, stream(), s, hp, f"{scratch_dir}/whole")
     assert jobs.stream_sketch_run(spark, stream(), s, hp, f"{scratch_dir}/cut", budget=2) is None
     # Simulate a crash half way through the next epoch: a stray output partition.
-    spark.createDataFrame([(1, T0, 1, 999)], "setting_id BIGINT, batch_time TIMESTAMP, item BIGINT, freq BIGINT") \
+    spark.createDataFrame([(1, T0, 1, 999)], "stream_id INT, batch_time TIMESTAMP, item BIGINT, freq BIGINT") \
         .write.mode("overwrite").parquet(f"{scratch_dir}/cut/histograms/epoch=2")
     resumed = jobs.stream_sketch_run(spark, stream(), s, hp, f"{scratch_dir}/cut")
     assert sorted_rows(resumed) == sorted_rows(whole)

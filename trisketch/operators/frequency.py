@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.joins import broadcast_bounded, join_small
+from trisketch.functions.ranking import ranked_rows
 
 SETTING = "setting_id"
 
@@ -97,25 +98,16 @@ def heavy_hitters(freqs: DataFrame, kth: DataFrame, settings_rows: int) -> DataF
             .select(SETTING, "item", "freq"))
 
 
-def top_items(freqs: DataFrame, settings: DataFrame, kth: DataFrame, max_k: int, settings_rows: int,
-              spread: int = 64) -> DataFrame:
+def top_items(freqs: DataFrame, settings: DataFrame, kth: DataFrame, settings_rows: int) -> DataFrame:
     """The first min(top_k, distinct) items by frequency descending, then item ascending, with rank.
 
-    Only heavy hitters can rank within top_k. They are ranked in two levels so no
-    task sorts a whole setting: within ``spread`` hash buckets of each setting each
-    bucket keeps its first top_k rows, and the final ranking sees at most
-    ``spread`` * top_k rows per setting. ``max_k`` (the largest top_k asked for) also
-    lets Spark cut each partition to its first rows before the shuffle.
+    Only heavy hitters can rank within top_k. Their ranks are counted over range partitions, so no
+    task sorts a whole setting, however large its top_k.
     """
     k = broadcast_bounded(settings.select(SETTING, "top_k"), settings_rows)
-    hitters = (heavy_hitters(freqs, kth, settings_rows).join(k, SETTING)
-               .withColumn("_bucket", F.pmod(F.xxhash64("item"), F.lit(spread))))
-    order = [F.desc("freq"), F.asc("item")]
-    local = hitters.withColumn("_r", F.row_number().over(Window.partitionBy(SETTING, "_bucket").orderBy(*order)))
-    kept = local.where(F.col("_r") <= F.lit(max_k)).where(F.col("_r") <= F.col("top_k"))
-    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy(SETTING).orderBy(*order)))
-    return (ranked.where(F.col("rank") <= F.lit(max_k)).where(F.col("rank") <= F.col("top_k"))
-            .select(SETTING, F.col("rank").cast("int").alias("rank"), "item", "freq"))
+    hitters = heavy_hitters(freqs, kth, settings_rows)
+    ranked = ranked_rows(hitters, [SETTING], [F.desc("freq"), F.asc("item")]).join(k, SETTING)
+    return ranked.where(F.col("rank") <= F.col("top_k")).select(SETTING, "rank", "item", "freq")
 
 
 def relative_error(hitters: DataFrame, estimates: DataFrame, name: str) -> DataFrame:

@@ -189,8 +189,7 @@ class StreamStats:
         return self.hitter_errors()
 
     def top(self) -> DataFrame:
-        max_k = self.settings.agg(F.max("top_k")).first()[0] or 0
-        top = frequency.top_items(self.freqs, self.settings, self.kth, max_k, self.n_settings)
+        top = frequency.top_items(self.freqs, self.settings, self.kth, self.n_settings)
         est = self.estimates_of(top.select(SETTING, "item", "freq"))
         return (top.join(est, [SETTING, "item"], "left")
                 .select(SETTING, "rank", "item", "freq", "cs_estimate", "cm_estimate"))

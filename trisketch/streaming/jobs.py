@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import affine_hash, sign_hash
-from trisketch.functions.joins import broadcast_bounded
+from trisketch.functions.joins import broadcast_bounded, join_small
 from trisketch.functions.parsing import strict_long
 from trisketch.functions.partitioning import at_least_cores
 from trisketch.operators import frequency, sketch
@@ -29,8 +29,7 @@ from trisketch.streaming.storage import EpochStore, VersionedTable, guard_parame
 
 SETTING = "setting_id"
 LEDGER = "stream_id INT, batch_time TIMESTAMP, lines BIGINT"
-HISTOGRAM = "setting_id BIGINT, batch_time TIMESTAMP, item BIGINT, freq BIGINT"
-COUNTS = "setting_id BIGINT, batch_time TIMESTAMP, items BIGINT, in_range BIGINT"
+HISTOGRAM = "stream_id INT, batch_time TIMESTAMP, item BIGINT, freq BIGINT"
 
 
 def _static(df: DataFrame) -> DataFrame:
@@ -142,11 +141,12 @@ def running_lengths(spark: SparkSession, stream: DataFrame, settings: DataFrame,
                     budget: int | None = None) -> DataFrame:
     """Cumulative lines, items and in-range items per setting, kept in the state store."""
     guard_parameters(spark, folder, settings.select(SETTING, "stream_id", "lo", "hi"))
-    paired = stream.join(_static(settings.select(SETTING, "stream_id", "lo", "hi")), "stream_id")
-    values = _item_values(F.col("line"))
-    in_range = F.size(F.filter(values, lambda x: x.between(F.col("lo"), F.col("hi"))))
-    counts = paired.groupBy(SETTING).agg(F.count("*").alias("lines"), F.sum(F.size(values)).alias("items"),
-                                         F.sum(in_range).alias("in_range"))
+    # A line is parsed once, whatever the number of settings of its stream.
+    ranges = settings.groupBy("stream_id").agg(F.collect_list(F.struct(SETTING, "lo", "hi")).alias("ranges"))
+    parsed = stream.select("stream_id", _item_values(F.col("line")).alias("values")).join(_static(ranges), "stream_id")
+    inside = F.transform("ranges", lambda r: F.struct(r[SETTING].alias(SETTING), F.size(F.filter("values", lambda x: x.between(r["lo"], r["hi"]))).alias("inside")))
+    counts = parsed.select(F.size("values").alias("items"), F.inline(inside)).groupBy(SETTING).agg(
+        F.count("*").alias("lines"), F.sum("items").alias("items"), F.sum("inside").alias("in_range"))
     store = EpochStore(spark, folder)
     run_foreach_batch(counts, _update_sink(store, "changes", EpochBudget(budget)), f"{folder}/_checkpoint",
                       output_mode="update")
@@ -159,15 +159,17 @@ def running_lengths(spark: SparkSession, stream: DataFrame, settings: DataFrame,
 
 def running_frequencies(spark: SparkSession, stream: DataFrame, settings: DataFrame, folder: str,
                         budget: int | None = None) -> DataFrame:
-    """Cumulative exact histogram of in-range items per setting; each epoch emits its changed items."""
+    """Cumulative exact histogram of in-range items per setting.
+
+    The state counts each stream once for all its settings; each epoch emits its changed items.
+    """
     guard_parameters(spark, folder, settings.select(SETTING, "stream_id", "lo", "hi"))
-    items = parse_items(stream)
-    paired = items.join(_static(settings.select(SETTING, "stream_id", "lo", "hi")), "stream_id")
-    counts = frequency.filter_range(paired).groupBy(SETTING, "item").agg(F.count("*").alias("freq"))
+    counts = parse_items(stream).groupBy("stream_id", "item").agg(F.count("*").alias("freq"))
     store = EpochStore(spark, folder)
     run_foreach_batch(counts, _update_sink(store, "changes", EpochBudget(budget)), f"{folder}/_checkpoint",
                       output_mode="update")
-    return _latest(store.read("changes", "setting_id BIGINT, item BIGINT, freq BIGINT"), [SETTING, "item"], ["freq"])
+    latest = _latest(store.read("changes", "stream_id INT, item BIGINT, freq BIGINT"), ["stream_id", "item"], ["freq"])
+    return frequency.filter_range(frequency.setting_items(latest, settings)).select(SETTING, "item", "freq")
 
 
 def _sketch_parameters(settings: DataFrame, hash_params: DataFrame) -> DataFrame:
@@ -184,16 +186,15 @@ def running_sketch(spark: SparkSession, stream: DataFrame, settings: DataFrame,
     placed = frequency.filter_range(items.join(_static(params), "stream_id"))
     bucket = affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width"))
     sign = sign_hash(F.col("item"), F.col("ga"), F.col("gb"))
-    kinds = F.array(F.struct(F.lit("signed").alias("kind"), sign.cast("long").alias("value")),
-                    F.struct(F.lit("unsigned").alias("kind"), F.lit(1).cast("long").alias("value")))
-    updates = placed.select(SETTING, "j", bucket.alias("bucket"), F.explode(kinds).alias("_k"))
-    cells = (updates.groupBy(SETTING, F.col("_k.kind").alias("kind"), "j", "bucket")
-             .agg(F.sum("_k.value").alias("counter")))
+    cells = placed.select(SETTING, "j", bucket.alias("bucket"), sign.alias("sign")).groupBy(SETTING, "j", "bucket").agg(
+        F.sum("sign").alias("signed"), F.count("*").alias("unsigned"))
     store = EpochStore(spark, folder)
     run_foreach_batch(cells, _update_sink(store, "changes", EpochBudget(budget)), f"{folder}/_checkpoint",
                       output_mode="update")
-    changes = store.read("changes", "setting_id BIGINT, kind STRING, j INT, bucket INT, counter BIGINT")
-    return _latest(changes, [SETTING, "kind", "j", "bucket"], ["counter"])
+    changes = store.read("changes", "setting_id BIGINT, j INT, bucket INT, signed BIGINT, unsigned BIGINT")
+    latest = _latest(changes, [SETTING, "j", "bucket"], ["signed", "unsigned"])
+    kinds = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("counter")) for kind in ("signed", "unsigned")]
+    return latest.select(SETTING, "j", "bucket", F.inline(F.array(*kinds))).select(SETTING, "kind", "j", "bucket", "counter")
 
 
 # ---------------------------------------------------------------- merged tables
@@ -318,13 +319,13 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
                       folder: str, use_threshold: bool, budget: int | None = None,
                       quarantine: bool = False, processing_time: str | None = None,
                       stop: threading.Event | None = None) -> tuple[EpochStore, bool]:
-    """Write per-batch histograms, item counts and the batch ledger of every epoch.
+    """Write per-batch histograms of every stream and the batch ledger of every epoch; settings come in when results are read.
 
     With ``use_threshold`` the run stops once every setting's stop_after is reached.
     A live source runs with ``processing_time`` (for example "1 second") until then,
     or until the caller sets ``stop``. Returns the store and whether the run finished
     (False if ``budget`` interrupted it).
-    Per epoch the histograms and counts are written first and the ledger and commit
+    Per epoch the histograms are written first and the ledger and commit
     marker last; a rerun of the epoch overwrites all of them.
     """
     guard_parameters(spark, folder, _sketch_parameters(settings, hash_params).join(
@@ -334,25 +335,17 @@ def record_histograms(spark: SparkSession, stream: DataFrame, settings: DataFram
     watch = ThresholdWatch(spark, folder, settings)
     if stop is not None:
         watch.stop = stop
-    pairing = settings.select(SETTING, "stream_id", "lo", "hi")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spend.spend()
         batch = at_least_cores(batch).persist()
-        paired = frequency.setting_items(parse_items(batch), pairing).persist()
-        hist = frequency.filter_range(paired).groupBy(SETTING, "batch_time", "item").agg(F.count("*").alias("freq"))
-        store.write("histograms", hist, epoch)
-        counts = paired.groupBy(SETTING, "batch_time").agg(
-            F.count("*").alias("items"),
-            F.count_if(F.col("item").between(F.col("lo"), F.col("hi"))).alias("in_range"))
-        store.write("counts", counts, epoch)
+        store.write("histograms", parse_items(batch).groupBy("stream_id", "batch_time", "item").agg(F.count("*").alias("freq")), epoch)
         if quarantine:
             store.write("quarantine", invalid_stream_tokens(batch), epoch)
         store.write("ledger", batch_sizes(batch), epoch)
         if use_threshold:
             watch.add(epoch, store.read_epoch("ledger", epoch))
         store.commit(epoch)
-        paired.unpersist()
         batch.unpersist()
         if use_threshold:
             watch.check()
@@ -367,11 +360,11 @@ def stored_stats(store: EpochStore, settings: DataFrame, hash_params: DataFrame,
     sizes = store.read("ledger", LEDGER).groupBy("stream_id", "batch_time").agg(F.sum("lines").alias("lines"))
     limits = settings if use_threshold else settings.withColumn("stop_after", F.lit(None).cast("long"))
     admitted = admitted_batches(sizes, limits)
-    cut = _static(pin_small(cutoffs_of(admitted, settings)))
-    hist = store.read("histograms", HISTOGRAM).join(cut, SETTING).where(F.col("batch_time") <= F.col("cutoff"))
-    freqs = hist.groupBy(SETTING, "item").agg(F.sum("freq").alias("freq"))
-    counts = (store.read("counts", COUNTS).join(cut, SETTING).where(F.col("batch_time") <= F.col("cutoff"))
-              .groupBy(SETTING).agg(F.sum("items").alias("items"), F.sum("in_range").alias("in_range")))
+    ranges = pin_small(cutoffs_of(admitted, settings).join(settings.select(SETTING, "stream_id", "lo", "hi"), SETTING))
+    hist = join_small(store.read("histograms", HISTOGRAM), ranges, "stream_id").where(F.col("batch_time") <= F.col("cutoff"))
+    inside = F.col("item").between(F.col("lo"), F.col("hi"))
+    freqs = hist.where(inside).groupBy(SETTING, "item").agg(F.sum("freq").alias("freq"))
+    counts = hist.groupBy(SETTING).agg(F.sum("freq").alias("items"), F.sum(F.when(inside, F.col("freq"))).alias("in_range"))
     lines = admitted.groupBy(SETTING).agg(F.sum("lines").alias("lines"))
     zero = F.lit(0).cast("long")
     lengths = (settings.select(SETTING).join(lines, SETTING, "left").join(counts, SETTING, "left")

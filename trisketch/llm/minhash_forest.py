@@ -32,6 +32,7 @@ WORDS = 5
 TREES, DEPTH = 12, 8
 NEIGHBOURS = 8
 PARITIES = 1024
+WIDE = 8192
 BLOCK = 2048
 SKETCHED = "n_shingles long, s1 long, s2 long, signature binary, leading binary, parity binary"
 CANDIDATES = pa.schema([(c, pa.int64()) for c in ("a", "b", "alike", "total", "times")]
@@ -214,15 +215,27 @@ def _may_link(size_a, size_b, parity_a, parity_b, percent: int) -> np.ndarray:
     return differ * (100 + percent) <= (size_a + size_b) * (100 - percent)
 
 
-def _parities(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), PARITIES // 64)
+def _parities(column: pa.Array, classes: int = PARITIES) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), classes // 64)
 
 
-def _possible(percent: int):
+def _wide_parities(words: int):
+    """Size of each text's set, and which of WIDE classes hold an odd number of its shingles: tells long texts apart without sending them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                sets = shingle_sets(part["text"], words)
+                odd = [np.packbits(np.bincount((x % np.uint64(WIDE)).astype(np.int64), minlength=WIDE) & 1).tobytes() for x in sets]
+                yield pa.RecordBatch.from_arrays([part["node"], pa.array(list(map(len, sets)), pa.int64()), pa.array(odd, pa.binary())], ["node", "size", "parity"])
+    return run
+
+
+def _possible(percent: int, classes: int = PARITIES):
     """Keep the pairs that may be linked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            may = _may_link(*(batch[f"size_{c}"].to_numpy() for c in "ab"), *(_parities(batch[f"parity_{c}"]) for c in "ab"), percent)
+            may = _may_link(*(batch[f"size_{c}"].to_numpy() for c in "ab"), *(_parities(batch[f"parity_{c}"], classes) for c in "ab"), percent)
             yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
     return run
 
@@ -301,13 +314,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
 
     where = sets.select("node", F.col("one.doc_id").alias("doc_id"), F.col("one.body").alias("body"))
 
-    def confirmed(chosen: DataFrame) -> DataFrame:
-        return store_result(lambda: compared(chosen), "confirmed")
+    def confirmed(chosen: DataFrame, mostly_apart: bool = False) -> DataFrame:
+        return store_result(lambda: compared(chosen, mostly_apart), "confirmed")
 
-    def compared(chosen: DataFrame) -> DataFrame:
+    def compared(chosen: DataFrame, mostly_apart: bool) -> DataFrame:
         needed = chosen.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(where, "node")
         texts = keyed.join(needed.withColumnRenamed("doc_id", "_id"), (F.col("_id").eqNullSafe(F.col("doc_id"))) & (keyed["body"] == needed["body"])).select("node", "text")
         texts = materialize(texts, "candidate_texts")
+        if mostly_apart:  # few of these pairs are links, so the others go before whole texts are sent
+            wide = materialize(texts.mapInArrow(_wide_parities(words), "node long, size long, parity binary"), "wide_parities")
+            half = lambda c: wide.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("parity").alias(f"parity_{c}"))
+            chosen = materialize(chosen.select("a", "b").join(half("a"), "a").join(half("b"), "b").select("a", "b", "size_a", "size_b", "parity_a", "parity_b")
+                                 .mapInArrow(_possible(percent, WIDE), "a long, b long"), "possible_pairs")
         side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
         return (chosen.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
                 .mapInArrow(_confirm(words, percent), "a long, b long"))
@@ -331,7 +349,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
     side = lambda c: sets.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("parity").alias(f"parity_{c}"))
     central_pairs = (shared.where("group != centre.group").where(sizes_fit).select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
                      .join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "parity_a", "parity_b"))
-    second = confirmed(materialize(central_pairs.mapInArrow(_possible(percent), "a long, b long"), "central_pairs"))
+    second = confirmed(materialize(central_pairs.mapInArrow(_possible(percent), "a long, b long"), "central_pairs"), mostly_apart=True)
     joined_before = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = store_result(lambda: connected_components(joined_before.union(second)), "groups")
 
@@ -344,7 +362,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .join(sets.select("node", "size", "parity"), "node")
               .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "size", "group", "parity"))
-    third = confirmed(materialize(blocks.repartition(*order).sortWithinPartitions(*order).mapInArrow(_pairs_apart(percent), "a long, b long").distinct(), "pairs_apart"))
+    third = confirmed(materialize(blocks.repartition(*order).sortWithinPartitions(*order).mapInArrow(_pairs_apart(percent), "a long, b long").distinct(), "pairs_apart"), mostly_apart=True)
     joined = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(third))
 
     known = sets.select("s1", "s2", "least_id", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -1,9 +1,10 @@
 """Count tokens of whole texts, however long.
 
 A huge text is encoded in chunks that overlap. Neighbouring chunks are spliced at a byte where both
-have a token boundary and where white space follows a visible character: the vocabulary's split
-pattern always ends a word there, so what comes before and after can't change each other's tokens.
-If an overlap holds no such place, it is widened until it does or the text ends.
+have a token boundary and where white space follows a visible character, or a letter follows a
+punctuation mark: the vocabulary's split pattern always ends a word there, so what comes before and
+after can't change each other's tokens. If an overlap holds no such place, both chunks grow until it
+does or the text ends, so a piece is never much longer than a chunk and the longest stretch without one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from trisketch.llm.texts import read_documents
 # How byte-level BPE vocabularies of this family split a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# Punctuation that never joins the letter after it (an apostrophe does).
+MARKS = frozenset(".,;:!?)/-_=&。、」")
 
 
 class TokenCounter:
@@ -55,10 +58,10 @@ class TokenCounter:
         total, spliced, width = 0, 0, self.overlap
         start, (left, stop) = 0, self._token_ends(raw, 0, self.chunk + width)
         while stop < len(raw):
-            cut = start + self.chunk
+            cut = max(start + self.chunk, spliced)
             while raw[cut] & 0xC0 == 0x80:
                 cut += 1
-            right, right_stop = self._token_ends(raw, cut, cut + self.chunk + self.overlap)
+            right, right_stop = self._token_ends(raw, cut, cut + self.chunk + width)
             common = np.intersect1d(left[left < stop], right)
             at = next((p for p in common if p > spliced and _word_ends(raw, p)), None)
             if at is None:
@@ -71,8 +74,11 @@ class TokenCounter:
 
 
 def _word_ends(raw: bytes, at: int) -> bool:
-    """Whether ASCII white space follows a visible character here."""
-    return raw[at] in b" \n\t\r" and not raw[max(0, at - 4):at].decode(errors="ignore")[-1:].isspace()
+    """Whether ASCII white space follows a visible character here, or a letter one of MARKS."""
+    before = raw[max(0, at - 4):at].decode(errors="ignore")[-1:]
+    if raw[at] in b" \n\t\r":
+        return not before.isspace()
+    return before in MARKS and raw[at:at + 4].decode(errors="ignore")[:1].isalpha()
 
 
 @lru_cache(maxsize=2)

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from trisketch.llm.language_id import identify
 from trisketch.llm.language_id import train as learn_languages
 from trisketch.llm.packing import packed_sequences, plan_packing
 from trisketch.llm.quality_votes import learn_trust, score_quality, text_measures
+from trisketch.llm.shared_arrays import opened, store
 from trisketch.llm.token_counts import TokenCounter, count_tokens
 from trisketch.llm.word_ids import WordIds
 
@@ -36,6 +38,34 @@ def test_token_counts_equal_the_library(documents):
     assert count_tokens(documents()).count() == 0
 
 
+def test_chunks_of_random_texts_are_spliced_without_a_trace():
+    ranks = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken"
+    whole, chunked, rng = TokenCounter(ranks), TokenCounter(ranks, chunk=60, overlap=8), random.Random(4)
+    parts = ["word", " ", "  ", "\n", "don't", "'s", "漢字", "。", "12", "<|endoftext|>", "...", "x.y", ",a", "\u3000", "\xa0", "_"]
+    for _ in range(500):
+        text = "".join(rng.choices(parts, [rng.random() ** 3 for _ in parts], k=rng.randint(1, 300)))
+        assert chunked.count(text) == whole.count(text), text
+
+
+def test_a_long_word_does_not_lengthen_the_pieces_after_it(monkeypatch):
+    ranks = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken"
+    chunked, pieces = TokenCounter(ranks, chunk=60, overlap=8), []
+    encode = chunked._token_ends
+    monkeypatch.setattr(chunked, "_token_ends", lambda raw, start, stop: pieces.append(stop - start) or encode(raw, start, stop))
+    text = "some words " * 200 + "b" * 1000 + " more words" * 5000
+    assert chunked.count(text) == TokenCounter(ranks).count(text)
+    assert max(pieces) < 60 + 2 * 1000 + 60 and sum(pieces) < 2 * len(text)
+
+
+def test_mapped_arrays_keep_no_file_open(tmp_path):
+    before = len(os.listdir("/proc/self/fd"))
+    for n in range(30):
+        store(str(tmp_path), f"part-{n}", np.arange(n))
+    arrays = [opened(str(tmp_path), f"part-{n}", np.int64) for n in range(30)]
+    assert len(os.listdir("/proc/self/fd")) == before
+    assert [a.tolist() for a in arrays] == [list(range(n)) for n in range(30)]
+
+
 def test_word_ids_equal_the_library():
     words = WordIds(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json", remembered=3)
     for text in filter(None, ODD):
@@ -91,9 +121,10 @@ def test_quality_separates_bad_texts(documents):
     assert score_quality(text_measures(documents())).count() == 0
 
 
-def test_language_model_equals_the_formula(documents):
+@pytest.mark.parametrize("frequent", ["", "a b " * 300])
+def test_language_model_equals_the_formula(documents, frequent):
     rng = random.Random(2)
-    texts = [" ".join(rng.choices("a b c D e f g h".split(), range(8, 0, -1), k=rng.randint(0, 60))) for _ in range(40)]
+    texts = [" ".join(rng.choices("a b c D e f g h".split(), range(8, 0, -1), k=rng.randint(0, 60))) for _ in range(40)] + [frequent]
     docs = documents(*texts, None)
     found = score(docs.select("doc_id", "text"), train(docs, ranges=16)).orderBy("doc_id").collect()
     split = [[*(text or "").lower().split(), "\n"] for text in [*texts, None]]

@@ -24,6 +24,7 @@ from trisketch.session import new_run_folder
 
 END = np.uint64(0)
 HELD = 1 << 22
+MOST_WORDS = (1 << 32) - 1
 SUMS = "shard int, keys binary, sums binary"
 
 
@@ -178,7 +179,8 @@ def _store_pairs(words: Words, span: int):
         keys, counts = _joined(table, np.uint64)
         counts = counts[:, 0]
         store(words.folder, f"pairs-{shard}", keys)
-        store(words.folder, f"pair_counts-{shard}", counts.astype(np.uint32))
+        # As wide as the largest count needs; readers tell the width from the file's size.
+        store(words.folder, f"pair_counts-{shard}", counts.astype(np.min_scalar_type(counts.max(initial=0))))
         both = unmixed(keys)
         before, word = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
         follows = np.stack([counts == 1, counts == 2, counts > 2, np.zeros(len(counts), bool)], axis=1)
@@ -212,11 +214,16 @@ def _discounts(often: np.ndarray) -> tuple[float, ...]:
 
 
 def train(texts: DataFrame, ranges: int | None = None) -> PairModel:
-    """Learn from every row of ``texts`` (text); null texts are empty ones. ``ranges`` is a power of two, by default twice the input's partitions or more."""
+    """Learn from every row of ``texts`` (text); null texts are empty ones. ``ranges`` is a power of two, by default twice the input's partitions or more.
+
+    Raises ValueError from MOST_WORDS different words on, where pairs would begin to share keys.
+    """
     spark = texts.sparkSession
     bits = ((ranges or max(16, 2 * texts.rdd.getNumPartitions())) - 1).bit_length()
     folder = new_run_folder(spark, "pair_model")
     words = count_words(texts, folder, bits)
+    if words.starts[-1] >= MOST_WORDS:
+        raise ValueError(f"{words.starts[-1]} different words: a pair's key has room for {MOST_WORDS}")
     span = words.starts[-1] // (1 << bits) + 1
     counted = texts.select("text").mapInArrow(_counted(_pair_keys(words), bits), SUMS)
     about = counted.groupBy("shard").applyInArrow(_store_pairs(words, span), SUMS)
@@ -259,7 +266,8 @@ def score_texts(model: PairModel, texts: pa.Array) -> list[np.ndarray]:
     wanted, same = np.unique(_pairs(numbers[before[known]], numbers[place[known]]), return_inverse=True)
     found, ranges = np.zeros(len(wanted), np.int64), _ranges(words.folder, len(words.starts) - 1)
     for shard, there, at in ranges.find("pairs", wanted):
-        found[there] = ranges.open("pair_counts", shard, np.uint32)[at]
+        stored = ranges.open("pair_counts", shard, np.uint8)
+        found[there] = stored.view(f"u{len(stored) // len(ranges.open('pairs', shard, np.uint64))}")[at]
     seen[known] = found[same]
     total = counts[before]
     after_word = (seen - pair_off[np.minimum(seen, 3)] + left_over[before] * alone[place]) / np.maximum(1, total)

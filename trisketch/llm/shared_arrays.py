@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -25,16 +26,22 @@ def store(folder: str, name: str, array: np.ndarray) -> None:
     system.move(part, f"{path}/{name}")
 
 
+def _mapped(path: str, kind: type) -> np.ndarray:
+    """The file as an array in mapped memory. The mapping outlives the open file, so any number of arrays can be in use."""
+    with pa.memory_map(path) as file:
+        return np.frombuffer(file.read_buffer(), kind)
+
+
 def opened(folder: str, name: str, kind: type) -> np.ndarray:
-    """The array in file ``name``, mapped into memory. From a store without local paths it is first copied to a nameless local file."""
+    """The array in file ``name``, mapped into memory. From a store without local paths it is first copied to a local file that goes at once."""
     system, path = _located(folder)
     path = f"{path}/{name}"
     if not system.get_file_info(path).size:
         return np.zeros(0, kind)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, kind, "r")
-    with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:
+        return _mapped(path, kind)
+    with tempfile.NamedTemporaryFile() as copy, system.open_input_stream(path) as source:
         while part := source.read(1 << 24):
             copy.write(part)
         copy.flush()
-        return np.memmap(copy, kind, "r")
+        return _mapped(copy.name, kind)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trisketch.operators import coloring, graph, triangles
+from trisketch.plans.triangle_runs import run_estimates, sampled_class_edges
 
 SCHEMA = "graph_id BIGINT, u BIGINT, v BIGINT"
 
@@ -136,3 +137,16 @@ def test_adjacency_degrees_sum_to_twice_the_edges(spark):
     assert per_graph == {g: 2 * n for g, n in sizes.items()}
     row = [r for r in adj.collect() if r.graph_id == 1 and r.vertex == 3][0]
     assert list(row.neighbors) == [1, 2, 4, 5] and row.degree == 4
+
+
+def test_exact_settings_of_a_graph_share_one_count(spark):
+    canon = spark.createDataFrame([(g, u, v) for g in (1, 2) for u, v in itertools.combinations(range(3 + g), 2)], "graph_id long, u long, v long")
+    settings = spark.createDataFrame(
+        [(10, 1, "exact"), (11, 1, "exact"), (12, 1, "partition"), (13, 2, "exact"), (14, 2, "color"), (15, 3, "exact"), (16, 3, "exact")],
+        "setting_id long, graph_id long, method string").withColumns(
+            {"colors": F.lit(1), "repetitions": F.lit(1), "family_id": F.lit(1), "salt": F.lit(5).cast("long")})
+    hash_row = spark.createDataFrame([(1, 0, 3, 7, 1, 1)], "family_id int, j int, a int, b int, ga int, gb int")
+    found = {r.setting_id: r.estimate for r in run_estimates(canon, settings, hash_row).collect()}
+    assert found == {10: 4, 11: 4, 12: 4, 13: 10, 14: 10, 15: 0, 16: 0}
+    edges, _ = sampled_class_edges(canon, settings, hash_row)
+    assert {r.setting_id: r["count"] for r in edges.groupBy("setting_id").count().collect()} == {10: 6, 12: 6, 13: 10, 14: 10}

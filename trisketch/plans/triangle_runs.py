@@ -90,9 +90,10 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     Returns (edges, runs): ``edges`` holds (setting_id, run, cls, u, v), where
     ``cls`` is the shared colour (methods 'color' and 'independent'), the bucket
     ('partition') or 0 ('exact'); a triangle counts for a run when its three edges
-    are in one class. ``runs`` lists (setting_id, graph_id, run, scale), ``scale``
-    being C squared for the sampling methods and 1 for the exact count. All methods
-    go through one triangle count.
+    are in one class. ``runs`` lists (setting_id, graph_id, run, scale, counted),
+    ``scale`` being C squared for the sampling methods and 1 for the exact count, and
+    ``counted`` the setting whose edges the run is counted from: the exact settings of
+    a graph share those of the first. All methods go through one triangle count.
     """
     method = F.col("method")
     cols = [SETTING, "run", "cls", "u", "v"]
@@ -106,18 +107,21 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     iu = seeded_uniform(F.col("seed"), [F.col("u")], F.col("colors"))
     iv = seeded_uniform(F.col("seed"), [F.col("v")], F.col("colors"))
     indep_edges = ie.where(iu == iv).select(SETTING, "run", iu.alias("cls"), "u", "v")
+    first = F.min(SETTING).over(Window.partitionBy("graph_id", "method"))
     single = pin_small(settings.where(method.isin("partition", "exact")).select(
-        SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run")))
-    se = _settings_edges(canon, single)
+        SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run"),
+        F.when(method == "exact", first).otherwise(F.col(SETTING)).alias("counted")))
+    se = _settings_edges(canon, single.where(F.col(SETTING) == F.col("counted")))
     bucket = F.when(F.col("method") == "partition",
                     seeded_uniform(F.col("salt"), [F.col("u"), F.col("v")], F.col("colors"))).otherwise(F.lit(0))
     single_edges = se.select(SETTING, "run", bucket.alias("cls"), "u", "v")
     edges = color_edges.select(*cols).unionByName(indep_edges.select(*cols)).unionByName(single_edges.select(*cols))
-    runs = (color.select(SETTING, "graph_id", "run", _scaled().alias("scale"))
-            .unionByName(indep.select(SETTING, "graph_id", "run", _scaled().alias("scale")))
+    own = F.col(SETTING).alias("counted")
+    runs = (color.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own)
+            .unionByName(indep.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own))
             .unionByName(single.select(SETTING, "graph_id", "run",
                                        F.when(F.col("method") == "exact", F.lit(1).cast("long"))
-                                       .otherwise(_scaled()).alias("scale"))))
+                                       .otherwise(_scaled()).alias("scale"), "counted")))
     return edges, runs
 
 
@@ -125,8 +129,8 @@ def run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame)
     """(setting_id, graph_id, run, estimate) for every run of every setting; empty runs give 0."""
     edges, runs = sampled_class_edges(canon, settings, hash_params)
     counts = triangles.triangle_count(edges, [SETTING, "run", "cls"])
-    found = counts.groupBy(SETTING, "run").agg(F.sum("triangles").alias("found"))
-    return (runs.join(found, [SETTING, "run"], "left")
+    found = counts.groupBy(F.col(SETTING).alias("counted"), "run").agg(F.sum("triangles").alias("found"))
+    return (runs.join(found, ["counted", "run"], "left")
             .select(SETTING, "graph_id", "run",
                     (F.coalesce("found", F.lit(0)) * F.col("scale")).cast("long").alias("estimate")))
 

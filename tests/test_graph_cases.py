@@ -150,3 +150,28 @@ def test_exact_settings_of_a_graph_share_one_count(spark):
     assert found == {10: 4, 11: 4, 12: 4, 13: 10, 14: 10, 15: 0, 16: 0}
     edges, _ = sampled_class_edges(canon, settings, hash_row)
     assert {r.setting_id: r["count"] for r in edges.groupBy("setting_id").count().collect()} == {10: 6, 12: 6, 13: 10, 14: 10}
+
+
+HASH_ROWS = "family_id int, j int, a int, b int, ga int, gb int"
+
+
+@pytest.fixture()
+def stored_rows(monkeypatch):
+    """Rows of every table that triangle counting stores."""
+    sizes, store = [], triangles.materialize
+
+    def counted(df, label):
+        stored = store(df, label)
+        sizes.append(stored.count())
+        return stored
+    monkeypatch.setattr(triangles, "materialize", counted)
+    return sizes
+
+
+def test_runs_of_a_graph_share_its_ranked_edges(spark, stored_rows):
+    canon = spark.createDataFrame([(1, u, v) for u, v in itertools.combinations(range(12), 2)], SCHEMA)
+    settings = spark.createDataFrame([(1, 1, "color", 1, 9, 1, 5), (2, 1, "independent", 1, 9, 1, 5)], (
+        "setting_id long, graph_id long, method string, colors int, repetitions int, family_id int, salt long"))
+    hash_rows = spark.createDataFrame([(1, j, 3 + j, 7, 1, 1) for j in range(9)], HASH_ROWS)
+    assert {r.estimate for r in run_estimates(canon, settings, hash_rows).collect()} == {220}
+    assert max(stored_rows) == 66

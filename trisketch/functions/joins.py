@@ -72,17 +72,18 @@ def salted_lookup_join(big: DataFrame, lookup: DataFrame, keys: list[str], hot:
                        spread: list[Column | str], how: str = "inner") -> DataFrame:
     """Join ``big`` to a one-row-per-key ``lookup`` with hot keys split over salts.
 
-    ``hot`` comes from :func:`hot_keys` (keys and ``_salts``). Rows of ``big`` with a
+    ``hot`` comes from :func:`hot_keys` (keys, or some of them, and ``_salts``). Rows of ``big`` with a
     hot key are spread over its salts by a hash of ``spread``; the matching lookup row
     is copied once per salt. Cold keys use salt 0 and join as usual.
     """
     salt = "_salt"
     hot_b = F.broadcast(hot)
-    big_s = (big.join(hot_b, keys, "left")
+    named = [k for k in keys if k in hot.columns]
+    big_s = (big.join(hot_b, named, "left")
              .withColumn(salt, F.when(F.col("_salts").isNull(), F.lit(0))
                          .otherwise(F.pmod(F.xxhash64(*spread), F.col("_salts")).cast("int")))
              .drop("_salts"))
-    lookup_s = (lookup.join(hot_b, keys, "left")
+    lookup_s = (lookup.join(hot_b, named, "left")
                 .withColumn(salt, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
                 .drop("_salts"))
     return big_s.join(lookup_s, keys + [salt], how).drop(salt)

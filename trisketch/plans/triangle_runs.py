@@ -94,19 +94,21 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     ``scale`` being C squared for the sampling methods and 1 for the exact count, and
     ``counted`` the setting whose edges the run is counted from: the exact settings of
     a graph share those of the first. All methods go through one triangle count.
+    More columns of ``canon`` stay with its edges.
     """
     method = F.col("method")
-    cols = [SETTING, "run", "cls", "u", "v"]
+    edge = [c for c in canon.columns if c != "graph_id"]
+    cols = [SETTING, "run", "cls", *edge]
     color = pin_small(color_runs(settings.where(method == "color"), hash_params))
     ce = _settings_edges(canon, color)
     cu = affine_hash(F.col("u"), F.col("a"), F.col("b"), F.col("colors"))
     cv = affine_hash(F.col("v"), F.col("a"), F.col("b"), F.col("colors"))
-    color_edges = ce.where(cu == cv).select(SETTING, "run", cu.alias("cls"), "u", "v")
+    color_edges = ce.where(cu == cv).select(SETTING, "run", cu.alias("cls"), *edge)
     indep = pin_small(independent_runs(settings.where(method == "independent")))
     ie = _settings_edges(canon, indep)
     iu = seeded_uniform(F.col("seed"), [F.col("u")], F.col("colors"))
     iv = seeded_uniform(F.col("seed"), [F.col("v")], F.col("colors"))
-    indep_edges = ie.where(iu == iv).select(SETTING, "run", iu.alias("cls"), "u", "v")
+    indep_edges = ie.where(iu == iv).select(SETTING, "run", iu.alias("cls"), *edge)
     first = F.min(SETTING).over(Window.partitionBy("graph_id", "method"))
     single = pin_small(settings.where(method.isin("partition", "exact")).select(
         SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run"),
@@ -114,7 +116,7 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     se = _settings_edges(canon, single.where(F.col(SETTING) == F.col("counted")))
     bucket = F.when(F.col("method") == "partition",
                     seeded_uniform(F.col("salt"), [F.col("u"), F.col("v")], F.col("colors"))).otherwise(F.lit(0))
-    single_edges = se.select(SETTING, "run", bucket.alias("cls"), "u", "v")
+    single_edges = se.select(SETTING, "run", bucket.alias("cls"), *edge)
     edges = color_edges.select(*cols).unionByName(indep_edges.select(*cols)).unionByName(single_edges.select(*cols))
     own = F.col(SETTING).alias("counted")
     runs = (color.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own)
@@ -125,19 +127,24 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     return edges, runs
 
 
-def run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> DataFrame:
-    """(setting_id, graph_id, run, estimate) for every run of every setting; empty runs give 0."""
+def run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """(setting_id, graph_id, run, estimate) for every run of every setting; empty runs give 0.
+
+    A graph's edges are ranked once for all its runs; with ``hot``, ``canon`` are already ranked.
+    """
+    if hot is None:
+        canon, hot = triangles.ranked_edges(join_small(canon, settings.select("graph_id").distinct(), "graph_id", "left_semi"))
     edges, runs = sampled_class_edges(canon, settings, hash_params)
-    counts = triangles.triangle_count(edges, [SETTING, "run", "cls"])
+    counts = triangles.triangle_count(edges, [SETTING, "run", "cls"], hot=triangles.hot_in_groups(hot))
     found = counts.groupBy(F.col(SETTING).alias("counted"), "run").agg(F.sum("triangles").alias("found"))
     return (runs.join(found, ["counted", "run"], "left")
             .select(SETTING, "graph_id", "run",
                     (F.coalesce("found", F.lit(0)) * F.col("scale")).cast("long").alias("estimate")))
 
 
-def color_run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> DataFrame:
+def color_run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Estimate of every run of each 'color' setting."""
-    return run_estimates(canon, settings.where(F.col("method") == "color"), hash_params)
+    return run_estimates(canon, settings.where(F.col("method") == "color"), hash_params, hot)
 
 
 def median_per_setting(run_estimates: DataFrame) -> DataFrame:
@@ -186,11 +193,11 @@ def median_of_color_runs(spark: SparkSession, folder: str) -> DataFrame:
 def estimator_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Colour-median estimate against the exact count of the same graph."""
     inputs = GraphInputs(spark, folder)
-    canon = inputs.canonical()
     settings = inputs.valid_settings().where(F.col("method") == "color")
-    medians = median_per_setting(color_run_estimates(canon, settings, inputs.hash_params))
     graph_ids = settings.select("graph_id").distinct()
-    exact = triangles.triangle_count(join_small(canon, graph_ids, "graph_id", how="left_semi"))
+    ranked, hot = triangles.ranked_edges(join_small(inputs.canonical(), graph_ids, "graph_id", how="left_semi"))
+    medians = median_per_setting(color_run_estimates(ranked, settings, inputs.hash_params, hot))
+    exact = triangles.triangle_count(ranked, hot=hot)
     out = (settings.select(SETTING, "graph_id", "colors", "repetitions")
            .join(medians.select(SETTING, "median"), SETTING, "left")
            .join(exact, "graph_id", "left"))

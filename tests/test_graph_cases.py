@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trisketch.operators import coloring, graph, triangles
+from trisketch.plans.graph_queries import two_round_exact_triangles
 from trisketch.plans.triangle_runs import run_estimates, sampled_class_edges
 
 SCHEMA = "graph_id BIGINT, u BIGINT, v BIGINT"
@@ -175,3 +176,10 @@ def test_runs_of_a_graph_share_its_ranked_edges(spark, stored_rows):
     hash_rows = spark.createDataFrame([(1, j, 3 + j, 7, 1, 1) for j in range(9)], HASH_ROWS)
     assert {r.estimate for r in run_estimates(canon, settings, hash_rows).collect()} == {220}
     assert max(stored_rows) == 66
+
+
+def test_colour_triples_share_the_ranked_edges_of_a_graph(spark, stored_rows, scratch_dir):
+    spark.createDataFrame([(1, u, v) for u, v in itertools.combinations(range(12), 2)], SCHEMA).write.parquet(f"{scratch_dir}/edges.parquet")
+    spark.createDataFrame([(1, 0, 1237, 4519, 1, 1)], HASH_ROWS).write.parquet(f"{scratch_dir}/hash_params.parquet")
+    assert counts(two_round_exact_triangles(spark, scratch_dir)) == {1: 220}
+    assert max(stored_rows) == 66

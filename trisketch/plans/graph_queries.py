@@ -126,8 +126,9 @@ def two_round_exact_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact triangle totals from the two-round count over colour-triple groups."""
     row = _default_row(spark, folder)
     edges = _edges(spark, folder)
-    replicated = coloring.replicate_by_color_triple(graph.canonical_edges(edges), COLORS, row["a"], row["b"])
-    per_group = triangles.triangles_in_triple_groups(replicated, COLORS, row["a"], row["b"])
+    ranked, hot = triangles.ranked_edges(graph.canonical_edges(edges))
+    replicated = coloring.replicate_by_color_triple(ranked, COLORS, row["a"], row["b"])
+    per_group = triangles.triangles_in_triple_groups(replicated, COLORS, row["a"], row["b"], hot=hot)
     totals = per_group.groupBy("graph_id").agg(F.sum("triangles").cast("long").alias("triangles"))
     return _fill_graphs(edges, totals, "triangles")
 

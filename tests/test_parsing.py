@@ -1,6 +1,9 @@
 """Strict parsing of edge lines and stream tokens."""
 
-from trisketch.sources.edge_text import classify_edge_lines
+from plans import optimized_plan
+
+from trisketch.operators.graph import canonical_edges
+from trisketch.sources.edge_text import classify_edge_lines, read_edges
 from trisketch.sources.item_text import dedupe_stream_lines, invalid_stream_tokens, parse_items
 
 
@@ -95,3 +98,11 @@ def test_text_item_stream_lands_every_line(spark, scratch_dir):
     landed = spark.read.parquet(f"{scratch_dir}/landing")
     assert landed.count() == 5
     assert sorted(r.item for r in parse_items(landed).collect()) == [-3, 7, 7, 12]
+
+
+def test_uploaded_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([(1, "f", n, line) for n, line in enumerate(["1,2", " 2 ,3", "", "1", "x,2"])],
+                                  "graph_id long, file_name string, line_no long, line string").repartition(2)
+    edges = canonical_edges(read_edges(lines))
+    assert sorted((r.u, r.v) for r in edges.collect()) == [(1, 2), (2, 3)]
+    assert optimized_plan(edges).count("RLIKE") == 2

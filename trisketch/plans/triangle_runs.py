@@ -19,7 +19,7 @@ from trisketch.operators import coloring, graph, triangles
 from trisketch.plans.settings import valid_graph_settings
 from trisketch.results import replace_partitions
 from trisketch.session import new_run_folder, pin_small
-from trisketch.sources.edge_text import LINE_KEYS, classify_edge_lines, invalid_edge_lines
+from trisketch.sources.edge_text import LINE_KEYS, invalid_edge_lines, read_edges
 from trisketch.tables import read_table
 
 SETTING = "setting_id"
@@ -44,8 +44,7 @@ class GraphInputs:
 
     def text_lines(self) -> DataFrame:
         """Valid lines of uploaded files, each (file, line number) once."""
-        return (classify_edge_lines(self.edge_lines).where(F.col("status") == "valid")
-                .select(*LINE_KEYS, "u", "v").dropDuplicates(LINE_KEYS))
+        return read_edges(self.edge_lines).dropDuplicates(LINE_KEYS)
 
     def raw_edges(self) -> DataFrame:
         """Edge rows of every graph: table rows and valid uploaded lines."""
@@ -216,8 +215,7 @@ def run_triangle_count_job(inputs: GraphInputs, results_path: str, quarantine_pa
     lines = join_small(inputs.edge_lines, graph_ids, "graph_id", "left_semi")
     bad = invalid_edge_lines(lines)
     replace_partitions(bad, quarantine_path, "graph_id", graph_ids)
-    valid = (classify_edge_lines(lines).where(F.col("status") == "valid")
-             .select(*LINE_KEYS, "u", "v").dropDuplicates(LINE_KEYS))
+    valid = read_edges(lines).dropDuplicates(LINE_KEYS)
     edge_rows = valid.groupBy("graph_id").agg(F.count("*").alias("edges"))
     figures = setting_triangles(graph.canonical_edges(valid), settings, inputs.hash_params)
     rows = assemble_report(settings, inputs.graphs, edge_rows, figures)

@@ -46,12 +46,9 @@ class GraphInputs:
         """Valid lines of uploaded files, each (file, line number) once."""
         return read_edges(self.edge_lines).dropDuplicates(LINE_KEYS)
 
-    def raw_edges(self) -> DataFrame:
-        """Edge rows of every graph: table rows and valid uploaded lines."""
-        return self.edges.unionByName(self.text_lines().select("graph_id", "u", "v"))
-
     def canonical(self) -> DataFrame:
-        return graph.canonical_edges(self.raw_edges())
+        """Canonical edges of every graph, from table rows and valid uploaded lines; a line stored twice gives one edge anyway."""
+        return graph.canonical_edges(self.edges.unionByName(read_edges(self.edge_lines).select("graph_id", "u", "v")))
 
     def edge_rows(self) -> DataFrame:
         """Edge rows as loaded per graph, repeats and loops included."""

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from trisketch.operators import cohesion
+from trisketch.operators import cohesion, components
 from trisketch.operators.components import connected_components
 from trisketch.operators.graph import canonical_edges
 
@@ -116,3 +116,16 @@ def test_graphs_without_edges(spark):
         assert job(none).count() == 0
     links = spark.createDataFrame([("b", "a"), ("c", "c"), ("b", "d")], "a string, b string")
     assert {r.node: r.component for r in connected_components(links).collect()} == {"a": "a", "b": "a", "d": "a"}
+
+
+def test_rounds_know_nodes_by_numbers(spark, monkeypatch):
+    types, store = [], components.materialize
+
+    def noted(df, label):
+        if label in ("links", "moves"):
+            types.extend(kind for _, kind in df.dtypes)
+        return store(df, label)
+    monkeypatch.setattr(components, "materialize", noted)
+    links = spark.createDataFrame([("b", "a"), ("b", "d"), ("x", "y")], "a string, b string")
+    assert {r.node: r.component for r in connected_components(links).collect()} == {"a": "a", "b": "a", "d": "a", "x": "x", "y": "x"}
+    assert set(types) == {"bigint"}

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from plans import optimized_plan
 from pyspark.sql import functions as F
 
 from trisketch.operators import coloring, graph, triangles
@@ -183,3 +184,12 @@ def test_colour_triples_share_the_ranked_edges_of_a_graph(spark, stored_rows, sc
     spark.createDataFrame([(1, 0, 1237, 4519, 1, 1)], HASH_ROWS).write.parquet(f"{scratch_dir}/hash_params.parquet")
     assert counts(two_round_exact_triangles(spark, scratch_dir)) == {1: 220}
     assert max(stored_rows) == 66
+
+
+def test_seeded_classes_are_drawn_once(spark):
+    canon = spark.createDataFrame([(1, 1, 2)], SCHEMA).repartition(2)
+    settings = spark.createDataFrame([(1, 1, "independent", 2, 1, 1, 5), (2, 1, "partition", 2, 1, 1, 5)], (
+        "setting_id long, graph_id long, method string, colors int, repetitions int, family_id int, salt long"))
+    edges, _ = sampled_class_edges(canon, settings, spark.createDataFrame([(1, 0, 3, 7, 1, 1)], HASH_ROWS))
+    # One for each end of an independently coloured edge, and one for an edge's bucket.
+    assert optimized_plan(edges.where("cls is not null")).count("md5(") == 3

@@ -102,9 +102,10 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     color_edges = ce.where(cu == cv).select(SETTING, "run", cu.alias("cls"), *edge)
     indep = pin_small(independent_runs(settings.where(method == "independent")))
     ie = _settings_edges(canon, indep)
-    iu = seeded_uniform(F.col("seed"), [F.col("u")], F.col("colors"))
-    iv = seeded_uniform(F.col("seed"), [F.col("v")], F.col("colors"))
-    indep_edges = ie.where(iu == iv).select(SETTING, "run", iu.alias("cls"), *edge)
+    # Draws come out of a generator: as plain columns, every later filter on the class would repeat them.
+    iu, iv = (seeded_uniform(F.col("seed"), [F.col(x)], F.col("colors")) for x in "uv")
+    drawn = F.inline(F.array(F.struct(iu.alias("cls"), iv.alias("other"))))
+    indep_edges = ie.select(SETTING, "run", *edge, drawn).where("cls = other")
     first = F.min(SETTING).over(Window.partitionBy("graph_id", "method"))
     single = pin_small(settings.where(method.isin("partition", "exact")).select(
         SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run"),
@@ -112,7 +113,7 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     se = _settings_edges(canon, single.where(F.col(SETTING) == F.col("counted")))
     bucket = F.when(F.col("method") == "partition",
                     seeded_uniform(F.col("salt"), [F.col("u"), F.col("v")], F.col("colors"))).otherwise(F.lit(0))
-    single_edges = se.select(SETTING, "run", bucket.alias("cls"), *edge)
+    single_edges = se.select(SETTING, "run", *edge, F.explode(F.array(bucket)).alias("cls"))
     edges = color_edges.select(*cols).unionByName(indep_edges.select(*cols)).unionByName(single_edges.select(*cols))
     own = F.col(SETTING).alias("counted")
     runs = (color.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own)

@@ -193,3 +193,22 @@ def test_seeded_classes_are_drawn_once(spark):
     edges, _ = sampled_class_edges(canon, settings, spark.createDataFrame([(1, 0, 3, 7, 1, 1)], HASH_ROWS))
     # One for each end of an independently coloured edge, and one for an edge's bucket.
     assert optimized_plan(edges.where("cls is not null")).count("md5(") == 3
+
+
+def test_runs_of_an_exactly_counted_graph_share_its_triangles(spark, monkeypatch):
+    searched, closing = [], triangles.closing_vertices
+
+    def counted(canon, *args, **kwargs):
+        searched.append(canon.count())
+        return closing(canon, *args, **kwargs)
+    monkeypatch.setattr(triangles, "closing_vertices", counted)
+    canon = spark.createDataFrame([(1, u, v) for u, v in itertools.combinations(range(-6, 10), 2)], SCHEMA)
+    settings = spark.createDataFrame(
+        [(1, 1, "color", 2, 3, 1, 5), (2, 1, "independent", 2, 3, 1, 5), (3, 1, "partition", 2, 1, 1, 5), (4, 1, "exact", 2, 1, 1, 5)],
+        "setting_id long, graph_id long, method string, colors int, repetitions int, family_id int, salt long")
+    hash_rows = spark.createDataFrame([(1, j, 3 + j, 7, 1, 1) for j in range(3)], HASH_ROWS)
+    shared = {(r.setting_id, r.run): r.estimate for r in run_estimates(canon, settings, hash_rows).collect()}
+    assert searched == [120]
+    alone = {(r.setting_id, r.run): r.estimate for r in run_estimates(canon, settings.where("method != 'exact'"), hash_rows).collect()}
+    assert shared == alone | {(4, 0): 560}
+    assert min(alone.values()) > 0

@@ -18,7 +18,7 @@ from trisketch.functions.stats import small_group_median
 from trisketch.operators import coloring, graph, triangles
 from trisketch.plans.settings import valid_graph_settings
 from trisketch.results import replace_partitions
-from trisketch.session import new_run_folder, pin_small
+from trisketch.session import materialize, new_run_folder, pin_small
 from trisketch.sources.edge_text import LINE_KEYS, invalid_edge_lines, read_edges
 from trisketch.tables import read_table
 
@@ -80,6 +80,24 @@ def independent_runs(settings: DataFrame) -> DataFrame:
             .withColumn("seed", F.concat_ws("/", F.col("salt").cast("string"), F.col("run").cast("string"))))
 
 
+def _listed_runs(settings: DataFrame, hash_params: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Runs of the methods 'color', 'independent' and the two of a single run, and the ``runs`` of :func:`sampled_class_edges`."""
+    method = F.col("method")
+    color = pin_small(color_runs(settings.where(method == "color"), hash_params))
+    indep = pin_small(independent_runs(settings.where(method == "independent")))
+    first = F.min(SETTING).over(Window.partitionBy("graph_id", "method"))
+    single = pin_small(settings.where(method.isin("partition", "exact")).select(
+        SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run"),
+        F.when(method == "exact", first).otherwise(F.col(SETTING)).alias("counted")))
+    own = F.col(SETTING).alias("counted")
+    runs = (color.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own)
+            .unionByName(indep.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own))
+            .unionByName(single.select(SETTING, "graph_id", "run",
+                                       F.when(F.col("method") == "exact", F.lit(1).cast("long"))
+                                       .otherwise(_scaled()).alias("scale"), "counted")))
+    return color, indep, single, runs
+
+
 def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edges of every run of every setting, tagged with the class that keeps them.
 
@@ -92,51 +110,83 @@ def sampled_class_edges(canon: DataFrame, settings: DataFrame, hash_params: Data
     a graph share those of the first. All methods go through one triangle count.
     More columns of ``canon`` stay with its edges.
     """
-    method = F.col("method")
     edge = [c for c in canon.columns if c != "graph_id"]
     cols = [SETTING, "run", "cls", *edge]
-    color = pin_small(color_runs(settings.where(method == "color"), hash_params))
+    color, indep, single, runs = _listed_runs(settings, hash_params)
     ce = _settings_edges(canon, color)
     cu = affine_hash(F.col("u"), F.col("a"), F.col("b"), F.col("colors"))
     cv = affine_hash(F.col("v"), F.col("a"), F.col("b"), F.col("colors"))
     color_edges = ce.where(cu == cv).select(SETTING, "run", cu.alias("cls"), *edge)
-    indep = pin_small(independent_runs(settings.where(method == "independent")))
     ie = _settings_edges(canon, indep)
     # Draws come out of a generator: as plain columns, every later filter on the class would repeat them.
     iu, iv = (seeded_uniform(F.col("seed"), [F.col(x)], F.col("colors")) for x in "uv")
     drawn = F.inline(F.array(F.struct(iu.alias("cls"), iv.alias("other"))))
     indep_edges = ie.select(SETTING, "run", *edge, drawn).where("cls = other")
-    first = F.min(SETTING).over(Window.partitionBy("graph_id", "method"))
-    single = pin_small(settings.where(method.isin("partition", "exact")).select(
-        SETTING, "graph_id", "colors", "salt", "method", F.lit(0).alias("run"),
-        F.when(method == "exact", first).otherwise(F.col(SETTING)).alias("counted")))
     se = _settings_edges(canon, single.where(F.col(SETTING) == F.col("counted")))
     bucket = F.when(F.col("method") == "partition",
                     seeded_uniform(F.col("salt"), [F.col("u"), F.col("v")], F.col("colors"))).otherwise(F.lit(0))
     single_edges = se.select(SETTING, "run", *edge, F.explode(F.array(bucket)).alias("cls"))
-    edges = color_edges.select(*cols).unionByName(indep_edges.select(*cols)).unionByName(single_edges.select(*cols))
-    own = F.col(SETTING).alias("counted")
-    runs = (color.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own)
-            .unionByName(indep.select(SETTING, "graph_id", "run", _scaled().alias("scale"), own))
-            .unionByName(single.select(SETTING, "graph_id", "run",
-                                       F.when(F.col("method") == "exact", F.lit(1).cast("long"))
-                                       .otherwise(_scaled()).alias("scale"), "counted")))
-    return edges, runs
+    return color_edges.select(*cols).unionByName(indep_edges.select(*cols)).unionByName(single_edges.select(*cols)), runs
+
+
+def listed_triangle_counts(closing: DataFrame, settings: DataFrame, hash_params: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(setting_id, run, found) from the rows of :func:`triangles.closing_vertices` of whole graphs, and the ``runs``.
+
+    ``found`` counts the triangles whose three edges :func:`sampled_class_edges` keeps in one class. Where a graph
+    is counted exactly anyway, this saves the shuffles of every other run's edges.
+    """
+    color, indep, single, runs = _listed_runs(settings, hash_params)
+    closing = materialize(closing.where(F.size("common") > 0), "closing_vertices")
+
+    def kept(of: DataFrame, first, second, same) -> DataFrame:
+        """Triangles whose first edge has equal draws ``first`` and ``second``, and whose last vertex is in the ``same`` class."""
+        drawn = F.inline(F.array(F.struct(first.alias("cls"), second.alias("other"))))
+        held = _settings_edges(closing, of).select("*", drawn).where("cls = other")
+        return held.select(SETTING, "run", F.size(F.filter("common", same)).alias("n"))
+
+    def affine(x):
+        return affine_hash(x, F.col("a"), F.col("b"), F.col("colors"))
+
+    def draw(x):
+        return seeded_uniform(F.col("seed"), [x], F.col("colors"))
+
+    def bucket(x, y):
+        return seeded_uniform(F.col("salt"), [F.least(x, y), F.greatest(x, y)], F.col("colors"))
+
+    src, dst = F.col("src"), F.col("dst")
+    exact = _settings_edges(closing, single.where((F.col("method") == "exact") & (F.col(SETTING) == F.col("counted"))))
+    counts = [kept(color, affine(src), affine(dst), lambda w: affine(w) == F.col("cls")),
+              kept(indep, draw(src), draw(dst), lambda w: draw(w) == F.col("cls")),
+              kept(single.where("method = 'partition'"), bucket(src, dst), bucket(src, dst),
+                   lambda w: (bucket(src, w) == F.col("cls")) & (bucket(dst, w) == F.col("cls"))),
+              exact.select(SETTING, "run", F.size("common").alias("n"))]
+    found = counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3])
+    return found.groupBy(SETTING, "run").agg(F.sum("n").alias("found")), runs
 
 
 def run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """(setting_id, graph_id, run, estimate) for every run of every setting; empty runs give 0.
 
-    A graph's edges are ranked once for all its runs; with ``hot``, ``canon`` are already ranked.
+    A graph's edges are ranked once for all its runs; with ``hot``, ``canon`` are already ranked. The
+    triangles of a graph with an exact setting are found once, and its sampling runs count among them;
+    of other graphs only the sampled edges are searched for triangles.
     """
     if hot is None:
         canon, hot = triangles.ranked_edges(join_small(canon, settings.select("graph_id").distinct(), "graph_id", "left_semi"))
-    edges, runs = sampled_class_edges(canon, settings, hash_params)
-    counts = triangles.triangle_count(edges, [SETTING, "run", "cls"], hot=triangles.hot_in_groups(hot))
-    found = counts.groupBy(F.col(SETTING).alias("counted"), "run").agg(F.sum("triangles").alias("found"))
-    return (runs.join(found, ["counted", "run"], "left")
-            .select(SETTING, "graph_id", "run",
-                    (F.coalesce("found", F.lit(0)) * F.col("scale")).cast("long").alias("estimate")))
+    exact = settings.where("method = 'exact'").select("graph_id").distinct()
+    listed, sampled = (pin_small(settings.join(exact, "graph_id", how)) for how in ("left_semi", "left_anti"))
+    parts = []
+    if not listed.isEmpty():
+        closing = triangles.closing_vertices(join_small(canon, exact, "graph_id", "left_semi"), hot=hot)
+        parts.append(listed_triangle_counts(closing, listed, hash_params))
+    if not sampled.isEmpty() or not parts:
+        edges, runs = sampled_class_edges(canon, sampled, hash_params)
+        counts = triangles.triangle_count(edges, [SETTING, "run", "cls"], hot=triangles.hot_in_groups(hot))
+        parts.append((counts.groupBy(SETTING, "run").agg(F.sum("triangles").alias("found")), runs))
+    estimates = [runs.join(found.withColumnRenamed(SETTING, "counted"), ["counted", "run"], "left")
+                 .select(SETTING, "graph_id", "run", (F.coalesce("found", F.lit(0)) * F.col("scale")).cast("long").alias("estimate"))
+                 for found, runs in parts]
+    return estimates[0] if len(estimates) == 1 else estimates[0].unionByName(estimates[1])
 
 
 def color_run_estimates(canon: DataFrame, settings: DataFrame, hash_params: DataFrame, hot: DataFrame | None = None) -> DataFrame:

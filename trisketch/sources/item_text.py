@@ -18,7 +18,8 @@ LINE_COLUMNS = ["seq", "stream_id", "batch_time"]
 
 def tokens(line):
     """The non-empty space/tab separated tokens of ``line`` as an array."""
-    return F.filter(F.split(line, "[ \t]+", -1), lambda t: t != "")
+    trimmed = F.trim(line, F.lit(" \t"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \t]+", -1))
 
 
 def line_tokens(lines: DataFrame, keep=LINE_COLUMNS) -> DataFrame:

@@ -129,3 +129,11 @@ def test_rounds_know_nodes_by_numbers(spark, monkeypatch):
     links = spark.createDataFrame([("b", "a"), ("b", "d"), ("x", "y")], "a string, b string")
     assert {r.node: r.component for r in connected_components(links).collect()} == {"a": "a", "b": "a", "d": "a", "x": "x", "y": "x"}
     assert set(types) == {"bigint"}
+
+
+def test_numbered_nodes_are_not_numbered_again(spark, monkeypatch):
+    labels, store = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, label: labels.append(label) or store(df, label))
+    links = spark.createDataFrame([(9, 4), (9, -7), (2, 3), (5, 5)], "a long, b long")
+    assert {r.node: r.component for r in connected_components(links).collect()} == {9: -7, 4: -7, -7: -7, 2: 2, 3: 2}
+    assert "links" in labels and "nodes" not in labels

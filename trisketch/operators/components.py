@@ -5,13 +5,15 @@ drawn for the round, and on to where that one moved, twice over. Links between m
 The nodes that are left are first among their neighbours, so at most about a third of a chain and
 fewer of anything denser; the number of rounds grows with the logarithm of the largest component.
 Nothing is collected, and each round's moves are stored, so a lost executor costs one round.
-Rounds know a node by a number, which is sorted, hashed and sent faster than what it stands for.
+Rounds know a node by a number, which is sorted, hashed and sent faster than what it stands for;
+nodes that are numbers already stay as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from trisketch.functions.joins import hot_keys, salted_lookup_join
 from trisketch.session import materialize
@@ -40,10 +42,8 @@ def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links.select(F.col("number_a").alias("a"), F.col("number_b").alias("b")), nodes
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); component is the smallest node of its component."""
-    links, nodes = _numbered(links.where("a != b").select("a", "b"))
-    links = materialize(links, "links")
+def _roots(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of the stored ``links`` between numbers; root is one node of its component."""
     rounds = []
     while not links.isEmpty():
         moves = _moves(links, len(rounds))
@@ -52,12 +52,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = links.join(moves.select(F.col("node").alias(end), F.col("to").alias(f"to_{end}")), end).drop(end)
         links = materialize(links.where("to_a != to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "links")
     if not rounds:
-        return nodes.select("node", F.col("node").alias("component"))
+        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     found = rounds.pop().select("node", F.col("to").alias("root"))
     while rounds:
         later = found.select(F.col("node").alias("to"), "root")
         found = rounds.pop().join(later, "to", "left").select("node", F.coalesce("root", "to").alias("root"))
-    found = materialize(found.withColumnRenamed("node", "number").join(nodes, "number").select("node", "root"), "components")
+    return found
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is the smallest node of its component."""
+    links = links.where("a != b").select("a", "b")
+    if links.schema["a"].dataType == links.schema["b"].dataType == LongType():
+        found = _roots(materialize(links, "links"))
+    else:
+        links, nodes = _numbered(links)
+        found = _roots(materialize(links, "links")).withColumnRenamed("node", "number").join(nodes, "number").select("node", "root")
+    found = materialize(found, "components")
     roots = found.groupBy("root").agg(F.count("*").alias("nodes"), F.min("node").alias("component"))
     hot = hot_keys(roots, ["root"], "nodes", total=found.count())
     return salted_lookup_join(found, roots.drop("nodes"), ["root"], hot, spread=["node"]).select("node", "component")
